@@ -36,12 +36,12 @@ def _norm_value(v):
         return v.tz_localize(None) if v.tzinfo is not None else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm_value(x) for x in v.tolist())
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.asDict().items()))
     return v
 
 
