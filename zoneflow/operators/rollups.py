@@ -229,7 +229,10 @@ def _realise(exact: DataFrame, diffs: DataFrame, lo: Column, hi: Column) -> Data
     `exact` and `diffs` carry (zone_id, hour_ts, pairs, total); diffs are
     running-summed over the zone x hour spine of the zones that have any.
     """
-    d = diffs.groupBy("zone_id", "hour_ts").agg(F.sum("pairs").alias("dp"), F.sum("total").alias("dt"))
+    # Segments opened before the range still count in it: fold their diffs
+    # into the first hour; diffs after the range cannot affect it.
+    folded = diffs.where(F.col("hour_ts") <= hi).withColumn("hour_ts", F.greatest(F.col("hour_ts"), lo))
+    d = folded.groupBy("zone_id", "hour_ts").agg(F.sum("pairs").alias("dp"), F.sum("total").alias("dt"))
     keys = d.select("zone_id").distinct()
     spine = hour_spine(keys, lo, hi).join(d, ["zone_id", "hour_ts"], "left")
     w = Window.partitionBy("zone_id").orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, 0)
@@ -424,3 +427,20 @@ def hourly_metrics(
         F.coalesce(F.col("avg_dwell_seconds"), F.lit(0.0)).alias("avg_dwell_seconds"),
         F.col("entries").alias("total_entries"),
     )
+
+
+def minute_stats(events: DataFrame) -> DataFrame:
+    """Mean epoch time (seconds) of the events of each tenant, camera, zone
+    and UTC minute.  Nulls form their own groups.  The mean offset from the
+    minute start is added back to keep microsecond precision."""
+    bucket = F.date_trunc("minute", F.col("ts"))
+    offset = F.unix_micros(F.col("ts")) - F.unix_micros(bucket)
+    return (
+        events.withColumn("bucket", bucket)
+        .groupBy("tenant_id", "camera_id", "zone_id", "bucket")
+        .agg(F.avg(offset).alias("mean_offset"))
+        .select(
+            "tenant_id", "camera_id", "zone_id", "bucket",
+            (F.unix_seconds(F.col("bucket")).cast("double") + F.col("mean_offset") / F.lit(float(MICROS_PER_SECOND))).alias("avg_ts"),
+        )
+    )

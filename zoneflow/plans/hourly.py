@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.timeutil import DEFAULT_TZ, MICROS_PER_SECOND
 from zoneflow.operators import rollups
+from zoneflow.session import run_folder
+from zoneflow.sources.storage import upsert_partitions
 from zoneflow.sources.tables import Tables
 
 
@@ -228,3 +230,59 @@ LEFT JOIN net ON net.zone_id = o.zone_id AND net.hs = o.hs
 
 HOURLY_METRICS_SQL = _hourly_metrics_sql(corrected=False)
 HOURLY_METRICS_CORRECTED_SQL = _hourly_metrics_sql(corrected=True)
+
+
+# ---------------------------------------------------------------------------
+# Persisted hourly table
+
+
+def write_hourly(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Upsert hourly rows on (ts, zone_id); only the days they touch are rewritten."""
+    with_day = rows.withColumn("day", F.to_date("ts"))
+    return upsert_partitions(spark, path, with_day, ["ts", "zone_id"], "day").drop("day")
+
+
+def hourly_rollup(
+    spark: SparkSession, tables_dir: str, hourly_path: str | None = None, start=None, end=None, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """The hourly job: compute every zone and hour of [start, end) (default:
+    the log's whole range) in one run and upsert them; returns the table."""
+    t = Tables(spark, tables_dir)
+    path = hourly_path or f"{run_folder(spark, 'hourly_metrics')}/hourly_metrics"
+    rows = rollups.hourly_metrics(t.zone_events, t.zones, tz, rollups.REFERENCE, start, end)
+    return write_hourly(spark, path, rows).select(*rollups.HOURLY_COLUMNS)
+
+
+def late_hour_repair(
+    spark: SparkSession, tables_dir: str, last_id=None, hourly_path: str | None = None, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Pick up rows ingested after `last_id`: recompute every hour from the
+    earliest hour they touch to the end of the log and upsert them.
+
+    Opening levels carry forward, so every later hour is recomputed even if
+    no new row falls in it.  `last_id` defaults to the median id.  Returns
+    the recomputed rows.
+    """
+    t = Tables(spark, tables_dir)
+    events = t.zone_events
+    cutoff = F.lit(last_id) if last_id is not None else events.select(F.median("id")).scalar()
+    first_new = events.where(F.col("id") > cutoff).select(F.min("ts")).scalar()
+    rows = rollups.hourly_metrics(events, t.zones, tz, rollups.REFERENCE, start=first_new)
+    path = hourly_path or f"{run_folder(spark, 'hourly_metrics')}/hourly_metrics"
+    stored = write_hourly(spark, path, rows)
+    return stored.join(rows.select("ts", "zone_id"), ["ts", "zone_id"], "left_semi").select(*rollups.HOURLY_COLUMNS)
+
+
+def minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-minute rollup: mean epoch time of events per tenant, camera, zone and minute."""
+    return rollups.minute_stats(_events(spark, tables_dir))
+
+
+LATE_HOUR_REPAIR_SQL = HOURLY_METRICS_SQL.rstrip() + """
+WHERE o.hs >= date_trunc('hour', (SELECT min(ts) FROM zone_events WHERE id > (SELECT median(id) FROM zone_events)) AT TIME ZONE 'UTC')
+"""
+
+MINUTE_STATS_SQL = """
+SELECT tenant_id, camera_id, zone_id, date_trunc('minute', ts AT TIME ZONE 'UTC') AS bucket, avg(epoch_us(ts)) / 1e6 AS avg_ts
+FROM zone_events GROUP BY ALL
+"""
