@@ -37,7 +37,10 @@ from zoneflow.operators.events import event_delta, is_enter, is_exit, zoned
 REFERENCE = "reference"
 CORRECTED = "corrected"
 _DEC = "decimal(38,0)"
-_ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _check_semantics(semantics: str) -> None:
@@ -69,7 +72,7 @@ def resolve_hours(events: DataFrame, tz: str, start=None, end=None) -> tuple[Col
 
 def hour_spine(keys: DataFrame, lo: Column, hi: Column) -> DataFrame:
     """Every key row repeated for each hour start in [lo, hi] (column hour_ts)."""
-    hours = F.sequence(lo, hi, _ONE_HOUR)
+    hours = F.sequence(lo, hi, _one_hour())
     return keys.select("*", F.explode(F.when(lo <= hi, hours)).alias("hour_ts"))
 
 
@@ -283,13 +286,13 @@ def _reference_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) ->
     seg = per.where(
         (F.col("n_e") * (F.col("n_x") - F.col("x_n")) > 0)
         & F.col("next_hour").isNotNull()
-        & (F.col("next_hour") > F.col("hour_ts") + _ONE_HOUR)
+        & (F.col("next_hour") > F.col("hour_ts") + _one_hour())
     )
     diffs = seg.select(
         "zone_id",
         F.explode(
             F.array(
-                F.struct((F.col("hour_ts") + _ONE_HOUR).alias("hour_ts"), quiet_pairs.alias("pairs"), (quiet_pairs * hour).alias("total")),
+                F.struct((F.col("hour_ts") + _one_hour()).alias("hour_ts"), quiet_pairs.alias("pairs"), (quiet_pairs * hour).alias("total")),
                 F.struct(F.col("next_hour").alias("hour_ts"), (-quiet_pairs).alias("pairs"), (-quiet_pairs * hour).alias("total")),
             )
         ).alias("d"),
@@ -344,12 +347,12 @@ def _corrected_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) ->
     exact = v.select("zone_id", F.explode(exact_rows).alias("e")).where(F.col("e").isNotNull()).select(
         "zone_id", "e.hour_ts", "e.pairs", "e.total"
     )
-    long_visits = v.where(F.col("h_out") > F.col("h_in") + _ONE_HOUR)
+    long_visits = v.where(F.col("h_out") > F.col("h_in") + _one_hour())
     diffs = long_visits.select(
         "zone_id",
         F.explode(
             F.array(
-                F.struct((F.col("h_in") + _ONE_HOUR).alias("hour_ts"), one.alias("pairs"), hour.alias("total")),
+                F.struct((F.col("h_in") + _one_hour()).alias("hour_ts"), one.alias("pairs"), hour.alias("total")),
                 F.struct(F.col("h_out").alias("hour_ts"), (-one).alias("pairs"), (-hour).alias("total")),
             )
         ).alias("d"),
