@@ -19,33 +19,56 @@ EXIT = "exit"
 DWELL_FLAG = "dwell"
 
 
-def zone_transitions(membership: DataFrame, frames: DataFrame, cameras: DataFrame, zones: DataFrame) -> DataFrame:
-    """Enter and exit events from membership rows and the frames of each camera.
+def visit_runs(
+    membership: DataFrame, frames: DataFrame, cameras: DataFrame, carried: DataFrame | None = None
+) -> DataFrame:
+    """Runs of consecutive frames in which a track is inside a zone.
 
-    Frames are those of configured cameras.  A visit still open at the
-    camera's last frame has no exit.  Exits from zones with the 'dwell' flag
-    carry dwell_seconds = exit ts - enter ts.
+    Columns: camera_id, tenant_id, zone_id, track_id, enter_ts, carried,
+    exit_ts.  exit_ts is the frame right after the run, null while the visit
+    is open at the camera's last frame.  `carried` (camera_id, ts, zone_id,
+    track_id, enter_ts) holds visits already open at an earlier frame (whose
+    ts must be among `frames`); a run starting there continues that visit.
     """
     cams = cameras.select("camera_id", "tenant_id")
     idx = frame_index(frames.join(cams.select("camera_id"), "camera_id"))
-    m = membership.join(idx, ["camera_id", "ts"])
+    m = membership.select("camera_id", "ts", "track_id", "zone_id", F.lit(None).cast("timestamp").alias("carried_enter"))
+    if carried is not None:
+        m = m.unionByName(
+            carried.select("camera_id", "ts", "track_id", "zone_id", F.col("enter_ts").alias("carried_enter"))
+        )
+    m = m.join(idx, ["camera_id", "ts"])
     w = Window.partitionBy("camera_id", "zone_id", "track_id").orderBy("idx")
     runs = (
         m.withColumn("run", F.col("idx") - F.row_number().over(w))
         .groupBy("camera_id", "zone_id", "track_id", "run")
-        .agg(F.min("ts").alias("enter_ts"), F.max("idx").alias("last_idx"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.min_by("carried_enter", "idx").alias("carried_enter"),
+            F.max("idx").alias("last_idx"),
+        )
     )
     nxt = idx.select("camera_id", (F.col("idx") - 1).alias("last_idx"), F.col("ts").alias("exit_ts"))
-    runs = runs.join(nxt, ["camera_id", "last_idx"], "left")
+    return runs.join(nxt, ["camera_id", "last_idx"], "left").join(cams, "camera_id").select(
+        "camera_id", "tenant_id", "zone_id", "track_id",
+        F.coalesce("carried_enter", "first_ts").alias("enter_ts"),
+        F.col("carried_enter").isNotNull().alias("carried"),
+        "exit_ts",
+    )
+
+
+def events_from_runs(runs: DataFrame, zones: DataFrame) -> DataFrame:
+    """Enter rows of runs that start here and exit rows of runs that end,
+    with dwell on exits from zones flagged 'dwell'."""
     flags = zones.select(
         "zone_id", F.coalesce(F.array_contains("metrics", DWELL_FLAG), F.lit(False)).alias("dwell_flag")
     )
-    runs = runs.join(cams, "camera_id").join(flags, "zone_id", "left")
+    runs = runs.join(flags, "zone_id", "left")
     dwell = F.when(
         F.coalesce(F.col("dwell_flag"), F.lit(False)),
         (F.unix_micros("exit_ts") - F.unix_micros("enter_ts")) / F.lit(1_000_000.0),
     )
-    enters = runs.select(
+    enters = runs.where(~F.col("carried")).select(
         "tenant_id", "camera_id", "zone_id", "track_id", F.lit(ENTER).alias("event"),
         F.col("enter_ts").alias("ts"), F.lit(None).cast("double").alias("dwell_seconds"),
     )
@@ -56,6 +79,16 @@ def zone_transitions(membership: DataFrame, frames: DataFrame, cameras: DataFram
     return enters.unionByName(exits)
 
 
+def zone_transitions(membership: DataFrame, frames: DataFrame, cameras: DataFrame, zones: DataFrame) -> DataFrame:
+    """Enter and exit events from membership rows and the frames of each camera.
+
+    Frames are those of configured cameras.  A visit still open at the
+    camera's last frame has no exit.  Exits from zones with the 'dwell' flag
+    carry dwell_seconds = exit ts - enter ts.
+    """
+    return events_from_runs(visit_runs(membership, frames, cameras), zones)
+
+
 def gate_dwell(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Keep dwell only on exits from zones whose metrics contain 'dwell'."""
     flags = zones.select("zone_id", F.coalesce(F.array_contains("metrics", DWELL_FLAG), F.lit(False)).alias("dwell_flag"))
