@@ -9,6 +9,7 @@ start and a repeated local hour under daylight saving stays two rows.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,13 +48,34 @@ def utc_instant(local: Column, tz: str = DEFAULT_TZ) -> Column:
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), local).cast("timestamp")
 
 
+_FIXED_OFFSET = re.compile(r"^([+-])(\d{2}):(\d{2})$")
+
+
+def fixed_offset_micros(tz: str) -> int | None:
+    """Offset from UTC in microseconds when `tz` is a fixed '+HH:MM' offset."""
+    m = _FIXED_OFFSET.match(tz)
+    if not m:
+        return None
+    sign = -1 if m.group(1) == "-" else 1
+    return sign * (int(m.group(2)) * 3600 + int(m.group(3)) * 60) * MICROS_PER_SECOND
+
+
 def local_hour(ts: Column, tz: str = DEFAULT_TZ) -> Column:
     """Start of the local hour holding `ts`, as a local wall-clock value."""
     return F.date_trunc("hour", local_wall_clock(ts, tz)).cast("timestamp_ntz")
 
 
 def hour_start_utc(ts: Column, tz: str = DEFAULT_TZ) -> Column:
-    """UTC instant at which the local hour holding `ts` starts."""
+    """UTC instant at which the local hour holding `ts` starts.
+
+    With a fixed offset this is integer arithmetic on epoch microseconds;
+    with a named zone the wall clock is truncated there and converted back.
+    """
+    offset = fixed_offset_micros(tz)
+    if offset is not None:
+        local = F.unix_micros(ts) + F.lit(offset)
+        start = local - F.pmod(local, F.lit(MICROS_PER_HOUR)) - F.lit(offset)
+        return F.timestamp_micros(start)
     return utc_instant(local_hour(ts, tz), tz)
 
 

@@ -16,6 +16,8 @@ from zoneflow.functions.timeutil import ts_lit
 from zoneflow.operators.events import is_enter, is_exit, zoned
 
 EVENT_COLUMNS = ["id", "tenant_id", "camera_id", "zone_id", "track_id", "event", "ts", "dwell_seconds"]
+# What occupancy needs of a track's newest row.
+_NARROW = ["id", "zone_id", "track_id", "event", "ts"]
 
 # The alerter's fixed ghost timeout and both services' trailing dwell window.
 ALERTER_TIMEOUT_MINUTES = 20
@@ -26,24 +28,25 @@ def _up_to(events: DataFrame, as_of) -> DataFrame:
     return events.where(F.col("ts") <= ts_lit(as_of))
 
 
-def last_event_per_track(events: DataFrame, as_of, newer_than: Column | None = None) -> DataFrame:
+def last_event_per_track(events: DataFrame, as_of, newer_than: Column | None = None, columns: list[str] | None = None) -> DataFrame:
     """The newest row of every (zone_id, track_id) with ts <= as_of.
 
     Ties on ts go to the higher id.  A null track id is one track.  When
     `newer_than` is given, rows at or before it are dropped first; that is
     exact for callers that only count last rows newer than that bound.
+    `columns` limits the carried columns (default: all event columns), so the
+    scan reads only what the caller needs.
     """
+    wanted = EVENT_COLUMNS if columns is None else columns
     rows = zoned(_up_to(events, as_of))
     if newer_than is not None:
         rows = rows.where(F.col("ts") > newer_than)
-    others = [c for c in EVENT_COLUMNS if c not in ("ts", "id", "zone_id", "track_id")]
+    others = [c for c in wanted if c not in ("ts", "id", "zone_id", "track_id")]
     last = rows.groupBy("zone_id", "track_id").agg(
         F.max(F.struct("ts", "id", *others)).alias("last")
     )
-    return last.select(
-        "last.id", "last.tenant_id", "last.camera_id", "zone_id", "track_id",
-        "last.event", "last.ts", "last.dwell_seconds",
-    )
+    out = {"zone_id": F.col("zone_id"), "track_id": F.col("track_id")}
+    return last.select(*[out.get(c, F.col(f"last.{c}")).alias(c) for c in wanted if c in EVENT_COLUMNS])
 
 
 def _timeouts(zones: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def _open_enters(events: DataFrame, zones: DataFrame, as_of) -> DataFrame:
     as_of_col = ts_lit(as_of)
     # Rows older than the longest timeout cannot be a counted last row.
     bound = as_of_col - F.make_dt_interval(mins=_longest_timeout(zones))
-    last = last_event_per_track(events, as_of, newer_than=bound).where(is_enter())
+    last = last_event_per_track(events, as_of, newer_than=bound, columns=_NARROW).where(is_enter())
     return last.join(_timeouts(zones), "zone_id").where(
         F.col("ts") > as_of_col - F.make_dt_interval(mins=F.col("ghost_timeout_minutes"))
     )
@@ -73,7 +76,7 @@ def open_tracks(events: DataFrame, zones: DataFrame, as_of) -> DataFrame:
 def ghost_tracks(events: DataFrame, zones: DataFrame, as_of) -> DataFrame:
     """Tracks hidden by ghost expiry: last row an enter at or before as_of - timeout."""
     as_of_col = ts_lit(as_of)
-    last = last_event_per_track(events, as_of).where(is_enter())
+    last = last_event_per_track(events, as_of, columns=_NARROW).where(is_enter())
     ghosts = last.join(_timeouts(zones), "zone_id").where(
         F.col("ts") <= as_of_col - F.make_dt_interval(mins=F.col("ghost_timeout_minutes"))
     )
@@ -92,7 +95,7 @@ def live_occupancy(events: DataFrame, zones: DataFrame, as_of) -> DataFrame:
 def live_occupancy_fixed(events: DataFrame, as_of, minutes: int = ALERTER_TIMEOUT_MINUTES) -> DataFrame:
     """The alerter's occupancy: one fixed timeout and no zone lookup."""
     bound = ts_lit(as_of) - F.make_dt_interval(mins=F.lit(minutes))
-    last = last_event_per_track(events, as_of, newer_than=bound).where(is_enter())
+    last = last_event_per_track(events, as_of, newer_than=bound, columns=_NARROW).where(is_enter())
     return last.groupBy("zone_id").agg(F.count("*").alias("occupancy"))
 
 
