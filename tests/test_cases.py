@@ -249,3 +249,22 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     one = rollups.hourly_metrics(t.zone_events.coalesce(1), t.zones)
     many = rollups.hourly_metrics(t.zone_events.repartition(7, "track_id"), t.zones)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+@pytest.mark.parametrize("semantics", ["reference", "corrected"])
+def test_sub_range_run_equals_full_run(spark, small, semantics):
+    from zoneflow.sources.tables import Tables
+
+    t = Tables(spark, small)
+    start = dt.datetime(2026, 3, 20, 17, 0, tzinfo=UTC)
+    end = dt.datetime(2026, 3, 27, 3, 0, tzinfo=UTC)
+    part = rollups.hourly_metrics(t.zone_events, t.zones, semantics=semantics, start=start, end=end)
+    full = rollups.hourly_metrics(t.zone_events, t.zones, semantics=semantics).where(
+        (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
+    )
+    got = sorted(tuple(r) for r in part.collect())
+    want = sorted(tuple(r) for r in full.collect())
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
+        assert a[:3] == b[:3] and a[4] == b[4] and a[6] == b[6]
+        assert a[3] == pytest.approx(b[3], rel=1e-9, abs=1e-9) and a[5] == pytest.approx(b[5], rel=1e-9, abs=1e-6)

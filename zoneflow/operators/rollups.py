@@ -36,7 +36,6 @@ from zoneflow.operators.events import event_delta, is_enter, is_exit, zoned
 
 REFERENCE = "reference"
 CORRECTED = "corrected"
-_DEC = "decimal(38,0)"
 
 
 def _one_hour() -> Column:
@@ -53,11 +52,15 @@ def _check_semantics(semantics: str) -> None:
 
 
 def hour_bounds(events: DataFrame, tz: str = DEFAULT_TZ) -> tuple[Column, Column]:
-    """UTC starts of the local hours holding the earliest and the latest ts."""
-    stats = events.select(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    lo = stats.select(hour_start_utc(F.col("lo"), tz)).scalar()
-    hi = stats.select(hour_start_utc(F.col("hi"), tz)).scalar()
-    return lo, hi
+    """UTC starts of the local hours holding the earliest and the latest ts.
+
+    The two bounds are fetched once (a single min/max aggregate) and used as
+    literals, so later filters on them fold and push down like constants.
+    """
+    row = events.select(
+        hour_start_utc(F.min("ts"), tz).alias("lo"), hour_start_utc(F.max("ts"), tz).alias("hi")
+    ).first()
+    return ts_lit(row.lo) if row.lo else F.lit(None).cast("timestamp"), ts_lit(row.hi) if row.hi else F.lit(None).cast("timestamp")
 
 
 def resolve_hours(events: DataFrame, tz: str, start=None, end=None) -> tuple[Column, Column]:
@@ -226,41 +229,65 @@ def hourly_entries(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 # Dwell
 
 
-def _realise(exact: DataFrame, diffs: DataFrame, lo: Column, hi: Column) -> DataFrame:
-    """Sum exact (zone, hour) contributions with difference-array segments.
+def _realise(contrib: DataFrame, zone_keys: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """Pairs and summed length per (zone, hour) from contribution rows.
 
-    `exact` and `diffs` carry (zone_id, hour_ts, pairs, total); diffs are
-    running-summed over the zone x hour spine of the zones that have any.
+    `contrib` carries (zone_id, hour_ts, pairs, total, diff_pairs, diff_total):
+    exact amounts of that hour, and difference-array steps that hold from
+    that hour on.  The steps are running-summed over the zone x hour spine
+    and added to the exact amounts, in one aggregation and one window.
     """
-    # Segments opened before the range still count in it: fold their diffs
-    # into the first hour; diffs after the range cannot affect it.
-    folded = diffs.where(F.col("hour_ts") <= hi).withColumn("hour_ts", F.greatest(F.col("hour_ts"), lo))
-    d = folded.groupBy("zone_id", "hour_ts").agg(F.sum("pairs").alias("dp"), F.sum("total").alias("dt"))
-    keys = d.select("zone_id").distinct()
-    spine = hour_spine(keys, lo, hi).join(d, ["zone_id", "hour_ts"], "left")
+    # Steps taken before the range still count in it: fold them into its
+    # first hour.  Steps after the range cannot affect it.
+    before = F.col("hour_ts") < lo
+    c = contrib.where(F.col("hour_ts") <= hi).select(
+        "zone_id",
+        F.greatest(F.col("hour_ts"), lo).alias("hour_ts"),
+        F.when(before, F.lit(0.0)).otherwise(F.col("pairs")).alias("pairs"),
+        F.when(before, F.lit(0.0)).otherwise(F.col("total")).alias("total"),
+        "diff_pairs", "diff_total",
+    )
+    per_hour = c.groupBy("zone_id", "hour_ts").agg(
+        F.sum("pairs").alias("ep"), F.sum("total").alias("et"),
+        F.sum("diff_pairs").alias("dp"), F.sum("diff_total").alias("dt"),
+    )
+    spine = hour_spine(zone_keys.select("zone_id").distinct(), lo, hi).join(per_hour, ["zone_id", "hour_ts"], "left")
     w = Window.partitionBy("zone_id").orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, 0)
-    quiet = spine.select(
-        "zone_id", "hour_ts",
-        F.sum(F.coalesce("dp", F.lit(0).cast(_DEC))).over(w).alias("pairs"),
-        F.sum(F.coalesce("dt", F.lit(0).cast(_DEC))).over(w).alias("total"),
-    ).where(F.col("pairs") != 0)
-    both = exact.select("zone_id", "hour_ts", "pairs", "total").unionByName(quiet)
-    both = both.where((F.col("hour_ts") >= lo) & (F.col("hour_ts") <= hi))
-    return both.groupBy("zone_id", "hour_ts").agg(
-        F.sum("pairs").cast("long").alias("pairs"), F.sum("total").alias("total_micros")
-    ).where(F.col("pairs") > 0)
+    zero = F.lit(0.0)
+    pairs = F.coalesce("ep", zero) + F.sum(F.coalesce("dp", zero)).over(w)
+    total = F.coalesce("et", zero) + F.sum(F.coalesce("dt", zero)).over(w)
+    return spine.select("zone_id", "hour_ts", pairs.alias("pairs"), total.alias("total_micros")).where(
+        F.col("pairs") > 0
+    ).withColumn("pairs", F.col("pairs").cast("long"))
+
+
+def _contrib(zone, hour, pairs, total, diff_pairs, diff_total) -> Column:
+    return F.struct(
+        hour.alias("hour_ts"), pairs.alias("pairs"), total.alias("total"),
+        diff_pairs.alias("diff_pairs"), diff_total.alias("diff_total"),
+    )
 
 
 def _reference_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
-    """Pairs and summed clipped length per (zone, hour), reference rule."""
+    """Pairs and summed clipped length per (zone, hour), reference rule.
+
+    Per (zone, track, hour): e_n enters and x_n exits in the hour, with their
+    offsets from the hour start summed.  For an hour h, the enters before its
+    end number n_e (running count) and the exits at or after its start n_x
+    (exits not yet passed).  Their n_e * n_x pairs total
+    n_e * SX - n_x * SE, where SX sums min(exit, end) and SE max(enter, start)
+    as offsets.  Hours strictly between a track's event hours hold
+    n_e * (later exits) full-hour pairs, added as a difference-array step.
+    Sums are doubles: exact for integer totals below 2^53 microseconds.
+    """
     rows = zoned(events).where(F.col("track_id").isNotNull() & (is_enter() | is_exit()))
     rows = rows.withColumn("hour_ts", hour_start_utc(F.col("ts"), tz))
     off = _offset_micros(F.col("ts"), F.col("hour_ts"))
     per = rows.groupBy("zone_id", "track_id", "hour_ts").agg(
-        F.count_if(is_enter()).cast("long").alias("e_n"),
-        F.coalesce(F.sum(F.when(is_enter(), off)), F.lit(0)).cast(_DEC).alias("e_off"),
-        F.count_if(is_exit()).cast("long").alias("x_n"),
-        F.coalesce(F.sum(F.when(is_exit(), off)), F.lit(0)).cast(_DEC).alias("x_off"),
+        F.count_if(is_enter()).alias("e_n"),
+        F.coalesce(F.sum(F.when(is_enter(), off)), F.lit(0)).cast("double").alias("e_off"),
+        F.count_if(is_exit()).alias("x_n"),
+        F.coalesce(F.sum(F.when(is_exit(), off)), F.lit(0)).cast("double").alias("x_off"),
     )
     track = Window.partitionBy("zone_id", "track_id")
     w = track.orderBy("hour_ts")
@@ -270,34 +297,21 @@ def _reference_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) ->
         (F.sum("x_n").over(track) - F.coalesce(F.sum("x_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("n_x"),
         F.lead("hour_ts").over(w).alias("next_hour"),
     )
-    n_e = F.col("n_e").cast(_DEC)
-    n_x = F.col("n_x").cast(_DEC)
-    hour = F.lit(MICROS_PER_HOUR).cast(_DEC)
-    later_x = (F.col("n_x") - F.col("x_n")).cast(_DEC)
+    hour = F.lit(float(MICROS_PER_HOUR))
+    n_e = F.col("n_e").cast("double")
+    n_x = F.col("n_x").cast("double")
+    later_x = (F.col("n_x") - F.col("x_n")).cast("double")
     sx = F.col("x_off") + hour * later_x
-    exact = per.select(
-        "zone_id", "hour_ts",
-        (n_e * n_x).alias("pairs"),
-        (n_e * sx - n_x * F.col("e_off")).alias("total"),
-    ).where(F.col("pairs") != 0)
-    # Hours strictly between this event hour and the track's next one: every
-    # earlier enter pairs with every later exit for the full hour.
-    quiet_pairs = n_e * later_x
-    seg = per.where(
-        (F.col("n_e") * (F.col("n_x") - F.col("x_n")) > 0)
-        & F.col("next_hour").isNotNull()
-        & (F.col("next_hour") > F.col("hour_ts") + _one_hour())
+    quiet = n_e * later_x
+    has_gap = (quiet > 0) & F.col("next_hour").isNotNull() & (F.col("next_hour") > F.col("hour_ts") + _one_hour())
+    zero = F.lit(0.0)
+    parts = F.array(
+        _contrib(None, F.col("hour_ts"), n_e * n_x, n_e * sx - n_x * F.col("e_off"), zero, zero),
+        F.when(has_gap, _contrib(None, F.col("hour_ts") + _one_hour(), zero, zero, quiet, quiet * hour)),
+        F.when(has_gap, _contrib(None, F.col("next_hour"), zero, zero, -quiet, -quiet * hour)),
     )
-    diffs = seg.select(
-        "zone_id",
-        F.explode(
-            F.array(
-                F.struct((F.col("hour_ts") + _one_hour()).alias("hour_ts"), quiet_pairs.alias("pairs"), (quiet_pairs * hour).alias("total")),
-                F.struct(F.col("next_hour").alias("hour_ts"), (-quiet_pairs).alias("pairs"), (-quiet_pairs * hour).alias("total")),
-            )
-        ).alias("d"),
-    ).select("zone_id", "d.hour_ts", "d.pairs", "d.total")
-    return _realise(exact, diffs, lo, hi)
+    contrib = per.select("zone_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull()).select("zone_id", "c.*")
+    return _realise(contrib, zoned(events).select("zone_id"), lo, hi)
 
 
 def visits(events: DataFrame) -> DataFrame:
@@ -322,42 +336,32 @@ def visits(events: DataFrame) -> DataFrame:
 
 
 def _corrected_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
-    """Visit count and summed clipped length per (zone, hour), corrected rule."""
+    """Visit count and summed clipped length per (zone, hour), corrected rule.
+
+    A visit gives its partial first and last hours exactly; the full hours
+    between them are a difference-array step.
+    """
     v = visits(events).select(
         "zone_id", "enter_ts", "exit_ts",
         hour_start_utc(F.col("enter_ts"), tz).alias("h_in"),
         hour_start_utc(F.col("exit_ts"), tz).alias("h_out"),
     )
-    one = F.lit(1).cast(_DEC)
-    hour = F.lit(MICROS_PER_HOUR).cast(_DEC)
+    one, zero = F.lit(1.0), F.lit(0.0)
+    hour = F.lit(float(MICROS_PER_HOUR))
     same = F.col("h_in") == F.col("h_out")
     first_len = F.when(same, F.unix_micros("exit_ts") - F.unix_micros("enter_ts")).otherwise(
         F.unix_micros("h_in") + F.lit(MICROS_PER_HOUR) - F.unix_micros("enter_ts")
+    ).cast("double")
+    last_len = (F.unix_micros("exit_ts") - F.unix_micros("h_out")).cast("double")
+    long_visit = F.col("h_out") > F.col("h_in") + _one_hour()
+    parts = F.array(
+        _contrib(None, F.col("h_in"), one, first_len, zero, zero),
+        F.when(~same, _contrib(None, F.col("h_out"), one, last_len, zero, zero)),
+        F.when(long_visit, _contrib(None, F.col("h_in") + _one_hour(), zero, zero, one, hour)),
+        F.when(long_visit, _contrib(None, F.col("h_out"), zero, zero, -one, -hour)),
     )
-    exact_rows = F.array(
-        F.struct(F.col("h_in").alias("hour_ts"), one.alias("pairs"), first_len.cast(_DEC).alias("total")),
-        F.when(
-            ~same,
-            F.struct(
-                F.col("h_out").alias("hour_ts"), one.alias("pairs"),
-                (F.unix_micros("exit_ts") - F.unix_micros("h_out")).cast(_DEC).alias("total"),
-            ),
-        ),
-    )
-    exact = v.select("zone_id", F.explode(exact_rows).alias("e")).where(F.col("e").isNotNull()).select(
-        "zone_id", "e.hour_ts", "e.pairs", "e.total"
-    )
-    long_visits = v.where(F.col("h_out") > F.col("h_in") + _one_hour())
-    diffs = long_visits.select(
-        "zone_id",
-        F.explode(
-            F.array(
-                F.struct((F.col("h_in") + _one_hour()).alias("hour_ts"), one.alias("pairs"), hour.alias("total")),
-                F.struct(F.col("h_out").alias("hour_ts"), (-one).alias("pairs"), (-hour).alias("total")),
-            )
-        ).alias("d"),
-    ).select("zone_id", "d.hour_ts", "d.pairs", "d.total")
-    return _realise(exact, diffs, lo, hi)
+    contrib = v.select("zone_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull()).select("zone_id", "c.*")
+    return _realise(contrib, zoned(events).select("zone_id"), lo, hi)
 
 
 def hourly_dwell(events: DataFrame, tz: str = DEFAULT_TZ, semantics: str = REFERENCE, start=None, end=None) -> DataFrame:
@@ -373,7 +377,7 @@ def hourly_dwell(events: DataFrame, tz: str = DEFAULT_TZ, semantics: str = REFER
     sums = (_reference_pair_sums if semantics == REFERENCE else _corrected_pair_sums)(events, tz, lo, hi)
     return sums.select(
         "zone_id", F.col("hour_ts").alias("ts"), "pairs",
-        (F.col("total_micros") / F.col("pairs") / F.lit(MICROS_PER_SECOND)).cast("double").alias("avg_dwell_seconds"),
+        (F.col("total_micros") / F.col("pairs") / F.lit(float(MICROS_PER_SECOND))).alias("avg_dwell_seconds"),
     )
 
 

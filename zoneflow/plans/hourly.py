@@ -265,8 +265,10 @@ def late_hour_repair(
     """
     t = Tables(spark, tables_dir)
     events = t.zone_events
-    cutoff = F.lit(last_id) if last_id is not None else events.select(F.median("id")).scalar()
-    first_new = events.where(F.col("id") > cutoff).select(F.min("ts")).scalar()
+    cutoff = last_id if last_id is not None else events.select(F.median("id")).first()[0]
+    first_new = events.where(F.col("id") > F.lit(cutoff)).select(F.min("ts")).first()[0]
+    if first_new is None:
+        return spark.createDataFrame([], rollups.hourly_metrics(events, t.zones, tz).schema)
     rows = rollups.hourly_metrics(events, t.zones, tz, rollups.REFERENCE, start=first_new)
     path = hourly_path or f"{run_folder(spark, 'hourly_metrics')}/hourly_metrics"
     stored = write_hourly(spark, path, rows)
