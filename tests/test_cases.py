@@ -268,3 +268,24 @@ def test_sub_range_run_equals_full_run(spark, small, semantics):
     for a, b in zip(got, want):
         assert a[:3] == b[:3] and a[4] == b[4] and a[6] == b[6]
         assert a[3] == pytest.approx(b[3], rel=1e-9, abs=1e-9) and a[5] == pytest.approx(b[5], rel=1e-9, abs=1e-6)
+
+
+def test_next_row_values_matches_plain_lead(spark):
+    from pyspark.sql import Window
+
+    from zoneflow.operators.events import next_row_values
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        # One hot key (no track id) spread over many days, plus a few small keys.
+        track = None if i % 3 else rng.choice([1, 2])
+        ts = at(0, 0) + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 9))
+        if i % 50 == 0 and rows:
+            ts = rows[-1][3]
+        rows.append((rng.choice([1, 2]), track, rng.choice(["enter", "exit"]), ts))
+    ev = events_df(spark, rows).select("id", "zone_id", "track_id", "event", "ts")
+    got = next_row_values(ev, ["zone_id", "track_id"], ["ts", "event"])
+    w = Window.partitionBy("zone_id", "track_id").orderBy("ts", "id")
+    want = ev.select("*", F.lead("ts").over(w).alias("next_ts"), F.lead("event").over(w).alias("next_event"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

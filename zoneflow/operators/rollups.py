@@ -32,7 +32,7 @@ from zoneflow.functions.timeutil import (
     local_hour,
     ts_lit,
 )
-from zoneflow.operators.events import event_delta, is_enter, is_exit, zoned
+from zoneflow.operators.events import event_delta, is_enter, is_exit, next_row_values, zoned
 
 REFERENCE = "reference"
 CORRECTED = "corrected"
@@ -320,18 +320,14 @@ def visits(events: DataFrame) -> DataFrame:
     Rows of a (zone, track) are ordered by ts, then id; an exact 'enter'
     followed directly by an exact 'exit' is one visit.
     """
-    rows = zoned(events).where(F.col("track_id").isNotNull())
-    w = Window.partitionBy("zone_id", "track_id").orderBy("ts", "id")
-    nxt = rows.select(
-        "zone_id", "track_id", "id", "event", "ts",
-        F.lead("id").over(w).alias("exit_id"),
-        F.lead("event").over(w).alias("next_event"),
-        F.lead("ts").over(w).alias("exit_ts"),
-        F.lead("dwell_seconds").over(w).alias("reported_dwell_seconds"),
+    rows = zoned(events).where(F.col("track_id").isNotNull()).select(
+        "zone_id", "track_id", "id", "event", "ts", "dwell_seconds"
     )
+    nxt = next_row_values(rows, ["zone_id", "track_id"], ["id", "event", "ts", "dwell_seconds"])
     return nxt.where(is_enter() & is_exit(F.col("next_event"))).select(
-        "zone_id", "track_id", F.col("id").alias("enter_id"), "exit_id",
-        F.col("ts").alias("enter_ts"), "exit_ts", "reported_dwell_seconds",
+        "zone_id", "track_id", F.col("id").alias("enter_id"), F.col("next_id").alias("exit_id"),
+        F.col("ts").alias("enter_ts"), F.col("next_ts").alias("exit_ts"),
+        F.col("next_dwell_seconds").alias("reported_dwell_seconds"),
     )
 
 

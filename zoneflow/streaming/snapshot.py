@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zoneflow.functions.timeutil import ts_lit
 from zoneflow.operators.events import is_enter, zoned
 from zoneflow.operators.live import DWELL_WINDOW_MINUTES, dwell_exits
 from zoneflow.sources.storage import upsert_latest
@@ -66,10 +67,14 @@ def start_snapshot(
             spark, f"{state_dir}/last_rows", newest.withColumn("bucket", _bucket()),
             ["zone_id", "track_id"], "last", "bucket",
         )
-        dwell_exits(batch).select("zone_id", "id", "ts", "dwell_seconds").write.mode("overwrite").parquet(
-            f"{state_dir}/exits/batch_id={batch_id}"
-        )
+        dwell_exits(batch).select("zone_id", "id", "ts", "dwell_seconds").withColumn("day", F.to_date("ts")).write.mode(
+            "overwrite"
+        ).partitionBy("day").parquet(f"{state_dir}/exits/batch_id={batch_id}")
+        as_of = last_rows.select(F.max("last.ts")).first()[0]
         exits = spark.read.parquet(f"{state_dir}/exits")
+        if as_of is not None:
+            # Only the day(s) of the trailing window are read.
+            exits = exits.where(F.col("day") >= F.to_date(ts_lit(as_of) - F.make_dt_interval(mins=F.lit(DWELL_WINDOW_MINUTES))))
         snap = snapshot_from_state(last_rows, exits, zones)
         snap.write.mode("overwrite").parquet(f"{state_dir}/snapshots/batch_id={batch_id}")
         # A snapshot may be empty; the progress row records that it was written.
