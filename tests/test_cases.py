@@ -81,13 +81,13 @@ HOURLY_EVENTS = [
     (6, 1, "enter", at(15, 0)), (6, 2, "enter", at(15, 30)), (6, 1, "exit", at(15, 30)),
 ]
 
-REFERENCE = {1: (0.75, 2, 1080.0, 2), 2: (0.5, 1, 1800.0, 0), 3: (1.0, 1, 0.0, 0), 4: (0.0, 0, 0.0, 0),
+CLASSIC = {1: (0.75, 2, 1080.0, 2), 2: (0.5, 1, 1800.0, 0), 3: (1.0, 1, 0.0, 0), 4: (0.0, 0, 0.0, 0),
              5: (-0.75, -1, 0.0, 0), 6: (1.0, 1, 1800.0, 2)}
 CORRECTED = {1: (0.916667, 2, 1100.0, 2), 2: (1.5, 2, 1800.0, 0), 3: (1.0, 1, 0.0, 0), 4: (0.0, 0, 0.0, 0),
              5: (-0.75, 0, 0.0, 0), 6: (1.0, 1, 1800.0, 2)}
 
 
-@pytest.mark.parametrize("semantics,expected", [("reference", REFERENCE), ("corrected", CORRECTED)])
+@pytest.mark.parametrize("semantics,expected", [("classic", CLASSIC), ("corrected", CORRECTED)])
 def test_hourly_case(spark, semantics, expected):
     ev = events_df(spark, HOURLY_EVENTS)
     zones = zones_df(spark, [(z, 60, [], SQUARE) for z in range(1, 7)])
@@ -196,7 +196,7 @@ def test_rounding_text(spark):
 
 
 def _brute_pairs(rows, start, end):
-    """All-pairs reference dwell for one hour, by brute force."""
+    """All-pairs classic dwell for one hour, by brute force."""
     lens = []
     for z1, t1, e1, a in rows:
         for z2, t2, e2, b in rows:
@@ -226,7 +226,7 @@ def test_join_free_dwell_equals_brute_force(spark, seed):
         ts = at(0, 0) + dt.timedelta(seconds=rng.randrange(0, 14 * 3600))
         rows.append((rng.choice([1, 2]), rng.choice([1, 2, 3, None]), rng.choice(["enter", "exit", "exit ", None]), ts))
     ev = events_df(spark, rows)
-    for semantics, brute in (("reference", _brute_pairs), ("corrected", _brute_visits)):
+    for semantics, brute in (("classic", _brute_pairs), ("corrected", _brute_visits)):
         got = {(r.zone_id, r.ts): (r.pairs, r.avg_dwell_seconds) for r in rollups.hourly_dwell(ev, "+00:00", semantics).collect()}
         want = {}
         for h in range(0, 14):
@@ -251,7 +251,7 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
-@pytest.mark.parametrize("semantics", ["reference", "corrected"])
+@pytest.mark.parametrize("semantics", ["classic", "corrected"])
 def test_sub_range_run_equals_full_run(spark, small, semantics):
     from zoneflow.sources.tables import Tables
 
@@ -289,3 +289,33 @@ def test_next_row_values_matches_plain_lead(spark):
     w = Window.partitionBy("zone_id", "track_id").orderBy("ts", "id")
     want = ev.select("*", F.lead("ts").over(w).alias("next_ts"), F.lead("event").over(w).alias("next_event"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ticks_with_zone_timeouts_equal_live_occupancy(spark, small):
+    from zoneflow.sources.tables import Tables
+
+    t = Tables(spark, small)
+    ticks = alerts.metrics_at_ticks(t.zone_events, zones=t.zones).where(F.col("metric") == "occupancy")
+    sample = [r.tick for r in ticks.select("tick").distinct().orderBy("tick").collect()[::97][:6]]
+    assert sample
+    for tick in sample:
+        at_tick = {r.zone_id: r.value for r in ticks.where(F.col("tick") == F.lit(tick)).collect()}
+        want = {r.zone_id: float(r.occupancy) for r in live.live_occupancy(t.zone_events, t.zones, tick).collect()}
+        assert at_tick == want, tick
+
+
+def test_scan_events_reads_the_range(spark, small, tmp_path):
+    from zoneflow.plans.frames import append_events
+    from zoneflow.sources.storage import scan_events
+    from zoneflow.sources.tables import Tables
+
+    ev = Tables(spark, small).zone_events.drop("id")
+    log = str(tmp_path / "log")
+    append_events(spark, log, ev)
+    start, end = dt.datetime(2026, 3, 10, 13, 30, tzinfo=UTC), dt.datetime(2026, 3, 12, 2, 0, tzinfo=UTC)
+    got = scan_events(spark, log, start, end).select(*ev.columns)
+    want = ev.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    stored = spark.read.parquet(log)
+    assert stored.select("id").distinct().count() == stored.count() == ev.count()

@@ -13,9 +13,13 @@ DEFAULT_FPS = 30
 PERSON_CLASS = 0
 
 
-def select_cameras(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Frames of configured cameras with each camera's tenant."""
+def select_cameras(frames: DataFrame, cameras: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    """Frames of configured cameras (optionally only the given ids) with each
+    camera's tenant."""
     c = cameras.select("camera_id", "tenant_id")
+    if ids is not None:
+        c = c.where(F.col("camera_id").isin(list(ids)))
+        frames = frames.where(F.col("camera_id").isin(list(ids)))
     return frames.join(c, "camera_id").select("camera_id", "tenant_id", "ts", "frame")
 
 

@@ -34,7 +34,7 @@ from zoneflow.functions.timeutil import (
 )
 from zoneflow.operators.events import event_delta, is_enter, is_exit, next_row_values, zoned
 
-REFERENCE = "reference"
+CLASSIC = "classic"
 CORRECTED = "corrected"
 
 
@@ -43,8 +43,8 @@ def _one_hour() -> Column:
 
 
 def _check_semantics(semantics: str) -> None:
-    if semantics not in (REFERENCE, CORRECTED):
-        raise ValueError(f"semantics must be '{REFERENCE}' or '{CORRECTED}', not {semantics!r}")
+    if semantics not in (CLASSIC, CORRECTED):
+        raise ValueError(f"semantics must be '{CLASSIC}' or '{CORRECTED}', not {semantics!r}")
 
 
 # ---------------------------------------------------------------------------
@@ -199,7 +199,7 @@ def _instant_stats(events: DataFrame, tz: str) -> DataFrame:
 
 
 def time_weighted_occupancy(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Reference mean level of zone-hours with events: area / full hour.
+    """Classic mean level of zone-hours with events: area / full hour.
 
     The stretch from the hour start to the first event contributes nothing.
     """
@@ -268,8 +268,8 @@ def _contrib(zone, hour, pairs, total, diff_pairs, diff_total) -> Column:
     )
 
 
-def _reference_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
-    """Pairs and summed clipped length per (zone, hour), reference rule.
+def _all_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
+    """Pairs and summed clipped length per (zone, hour), classic rule.
 
     Per (zone, track, hour): e_n enters and x_n exits in the hour, with their
     offsets from the hour start summed.  For an hour h, the enters before its
@@ -360,17 +360,17 @@ def _corrected_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) ->
     return _realise(contrib, zoned(events).select("zone_id"), lo, hi)
 
 
-def hourly_dwell(events: DataFrame, tz: str = DEFAULT_TZ, semantics: str = REFERENCE, start=None, end=None) -> DataFrame:
+def hourly_dwell(events: DataFrame, tz: str = DEFAULT_TZ, semantics: str = CLASSIC, start=None, end=None) -> DataFrame:
     """Mean clipped dwell per zone and hour with at least one pair.
 
-    reference: all pairs of an enter before the hour's end and an exit at or
+    classic: all pairs of an enter before the hour's end and an exit at or
     after its start, same zone and track (cross-visit and negative pairs
     included).  corrected: an enter pairs only with the row right after it,
     when that row is an exit.  The stored dwell_seconds plays no part.
     """
     _check_semantics(semantics)
     lo, hi = resolve_hours(events, tz, start, end)
-    sums = (_reference_pair_sums if semantics == REFERENCE else _corrected_pair_sums)(events, tz, lo, hi)
+    sums = (_all_pair_sums if semantics == CLASSIC else _corrected_pair_sums)(events, tz, lo, hi)
     return sums.select(
         "zone_id", F.col("hour_ts").alias("ts"), "pairs",
         (F.col("total_micros") / F.col("pairs") / F.lit(float(MICROS_PER_SECOND))).alias("avg_dwell_seconds"),
@@ -390,14 +390,14 @@ def hourly_metrics(
     events: DataFrame,
     zones: DataFrame,
     tz: str = DEFAULT_TZ,
-    semantics: str = REFERENCE,
+    semantics: str = CLASSIC,
     start=None,
     end=None,
 ) -> DataFrame:
     """One row per configured zone and local hour.
 
     Hours run from that of the earliest to that of the latest event, or over
-    [start, end) when given.  reference: the mean ignores the stretch before
+    [start, end) when given.  classic: the mean ignores the stretch before
     the first event of the hour, the peak ignores the opening level, dwell is
     the mean of all enter/exit pairs.  corrected: the opening level counts
     until the first event, the peak includes it, dwell pairs only

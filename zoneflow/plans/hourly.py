@@ -18,9 +18,9 @@ def _events(spark, tables_dir):
 
 
 def hourly_metrics(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per configured zone and local hour, the reference metrics."""
+    """Per configured zone and local hour, the classic metrics."""
     t = Tables(spark, tables_dir)
-    return rollups.hourly_metrics(t.zone_events, t.zones, tz, rollups.REFERENCE)
+    return rollups.hourly_metrics(t.zone_events, t.zones, tz, rollups.CLASSIC)
 
 
 def hourly_metrics_corrected(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -51,7 +51,7 @@ def segment_durations(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ
 
 
 def time_weighted_occupancy(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Reference time-weighted mean of zone-hours with events."""
+    """Classic time-weighted mean of zone-hours with events."""
     return rollups.time_weighted_occupancy(_events(spark, tables_dir), tz)
 
 
@@ -66,8 +66,8 @@ def hourly_entries(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -
 
 
 def hourly_dwell(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Reference mean dwell of all enter/exit pairs per zone and hour."""
-    return rollups.hourly_dwell(_events(spark, tables_dir), tz, rollups.REFERENCE)
+    """Classic mean dwell of all enter/exit pairs per zone and hour."""
+    return rollups.hourly_dwell(_events(spark, tables_dir), tz, rollups.CLASSIC)
 
 
 def hourly_dwell_corrected(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -249,7 +249,7 @@ def hourly_rollup(
     the log's whole range) in one run and upsert them; returns the table."""
     t = Tables(spark, tables_dir)
     path = hourly_path or f"{run_folder(spark, 'hourly_metrics')}/hourly_metrics"
-    rows = rollups.hourly_metrics(t.zone_events, t.zones, tz, rollups.REFERENCE, start, end)
+    rows = rollups.hourly_metrics(t.zone_events, t.zones, tz, rollups.CLASSIC, start, end)
     return write_hourly(spark, path, rows).select(*rollups.HOURLY_COLUMNS)
 
 
@@ -269,7 +269,7 @@ def late_hour_repair(
     first_new = events.where(F.col("id") > F.lit(cutoff)).select(F.min("ts")).first()[0]
     if first_new is None:
         return spark.createDataFrame([], rollups.hourly_metrics(events, t.zones, tz).schema)
-    rows = rollups.hourly_metrics(events, t.zones, tz, rollups.REFERENCE, start=first_new)
+    rows = rollups.hourly_metrics(events, t.zones, tz, rollups.CLASSIC, start=first_new)
     path = hourly_path or f"{run_folder(spark, 'hourly_metrics')}/hourly_metrics"
     stored = write_hourly(spark, path, rows)
     return stored.join(rows.select("ts", "zone_id"), ["ts", "zone_id"], "left_semi").select(*rollups.HOURLY_COLUMNS)
