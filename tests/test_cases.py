@@ -319,3 +319,18 @@ def test_scan_events_reads_the_range(spark, small, tmp_path):
     assert got.exceptAll(want).count() == 0
     stored = spark.read.parquet(log)
     assert stored.select("id").distinct().count() == stored.count() == ev.count()
+
+
+def test_visit_across_midnight_is_one_visit(spark):
+    cam = spark.createDataFrame([(1, 1, "cam")], "camera_id long, tenant_id long, name string")
+    base = dt.datetime(2024, 1, 1, 23, 59, 58, tzinfo=UTC)
+    times = [base + dt.timedelta(seconds=s) for s in range(6)]
+    frames_df = spark.createDataFrame([(1, t, bytearray(b"x")) for t in times], "camera_id long, ts timestamp, frame binary")
+    inside = times[1:4]
+    det = [(1, t, 0, 0, 0.9, 7, 3.0, 1.0, 7.0, 9.0) for t in inside]
+    det_df = spark.createDataFrame(det, "camera_id long, ts timestamp, box_index int, class_id int, score double, track_id long, x1 double, y1 double, x2 double, y2 double")
+    zones = zones_df(spark, [(1, 60, ["dwell"], SQUARE)])
+    membership = frames.zone_membership(frames.tracked_people(det_df), zones)
+    got = sorted((r.event, r.ts, r.dwell_seconds) for r in visits.zone_transitions(membership, frames_df, cam, zones).collect())
+    naive = [t.replace(tzinfo=None) for t in times]
+    assert got == [("enter", naive[1], None), ("exit", naive[4], 3.0)]

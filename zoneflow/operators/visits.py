@@ -37,17 +37,32 @@ def visit_runs(
         m = m.unionByName(
             carried.select("camera_id", "ts", "track_id", "zone_id", F.col("enter_ts").alias("carried_enter"))
         )
-    m = m.join(idx, ["camera_id", "ts"])
-    w = Window.partitionBy("camera_id", "zone_id", "track_id").orderBy("idx")
-    runs = (
+    m = m.join(idx, ["camera_id", "ts"]).withColumn("day", F.to_date("ts"))
+    key = ["camera_id", "zone_id", "track_id"]
+    # Runs within each (key, day): frame index minus row number is constant
+    # along consecutive frames.  Windows hold one day of one key.
+    w = Window.partitionBy(*key, "day").orderBy("idx")
+    pieces = (
         m.withColumn("run", F.col("idx") - F.row_number().over(w))
-        .groupBy("camera_id", "zone_id", "track_id", "run")
+        .groupBy(*key, "day", "run")
         .agg(
+            F.min("idx").alias("first_idx"),
+            F.max("idx").alias("last_idx"),
             F.min("ts").alias("first_ts"),
             F.min_by("carried_enter", "idx").alias("carried_enter"),
-            F.max("idx").alias("last_idx"),
         )
     )
+    # A piece that starts on the frame right after the previous piece ends
+    # (a visit across midnight) continues that run; this window runs over
+    # the pieces of a key, one or two per visit.
+    wk = Window.partitionBy(*key).orderBy("first_idx")
+    starts_run = F.coalesce(F.lag("last_idx").over(wk) + 1 != F.col("first_idx"), F.lit(True))
+    pieces = pieces.withColumn("run_no", F.sum(starts_run.cast("int")).over(wk.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = pieces.groupBy(*key, "run_no").agg(
+        F.min_by("first_ts", "first_idx").alias("first_ts"),
+        F.min_by("carried_enter", "first_idx").alias("carried_enter"),
+        F.max("last_idx").alias("last_idx"),
+    )
     nxt = idx.select("camera_id", (F.col("idx") - 1).alias("last_idx"), F.col("ts").alias("exit_ts"))
     return runs.join(nxt, ["camera_id", "last_idx"], "left").join(cams, "camera_id").select(
         "camera_id", "tenant_id", "zone_id", "track_id",
