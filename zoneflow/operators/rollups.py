@@ -261,7 +261,7 @@ def _realise(contrib: DataFrame, zone_keys: DataFrame, lo: Column, hi: Column) -
     ).withColumn("pairs", F.col("pairs").cast("long"))
 
 
-def _contrib(zone, hour, pairs, total, diff_pairs, diff_total) -> Column:
+def _contrib(hour, pairs, total, diff_pairs, diff_total) -> Column:
     return F.struct(
         hour.alias("hour_ts"), pairs.alias("pairs"), total.alias("total"),
         diff_pairs.alias("diff_pairs"), diff_total.alias("diff_total"),
@@ -306,9 +306,9 @@ def _all_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFr
     has_gap = (quiet > 0) & F.col("next_hour").isNotNull() & (F.col("next_hour") > F.col("hour_ts") + _one_hour())
     zero = F.lit(0.0)
     parts = F.array(
-        _contrib(None, F.col("hour_ts"), n_e * n_x, n_e * sx - n_x * F.col("e_off"), zero, zero),
-        F.when(has_gap, _contrib(None, F.col("hour_ts") + _one_hour(), zero, zero, quiet, quiet * hour)),
-        F.when(has_gap, _contrib(None, F.col("next_hour"), zero, zero, -quiet, -quiet * hour)),
+        _contrib(F.col("hour_ts"), n_e * n_x, n_e * sx - n_x * F.col("e_off"), zero, zero),
+        F.when(has_gap, _contrib(F.col("hour_ts") + _one_hour(), zero, zero, quiet, quiet * hour)),
+        F.when(has_gap, _contrib(F.col("next_hour"), zero, zero, -quiet, -quiet * hour)),
     )
     contrib = per.select("zone_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull()).select("zone_id", "c.*")
     return _realise(contrib, zoned(events).select("zone_id"), lo, hi)
@@ -351,10 +351,10 @@ def _corrected_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) ->
     last_len = (F.unix_micros("exit_ts") - F.unix_micros("h_out")).cast("double")
     long_visit = F.col("h_out") > F.col("h_in") + _one_hour()
     parts = F.array(
-        _contrib(None, F.col("h_in"), one, first_len, zero, zero),
-        F.when(~same, _contrib(None, F.col("h_out"), one, last_len, zero, zero)),
-        F.when(long_visit, _contrib(None, F.col("h_in") + _one_hour(), zero, zero, one, hour)),
-        F.when(long_visit, _contrib(None, F.col("h_out"), zero, zero, -one, -hour)),
+        _contrib(F.col("h_in"), one, first_len, zero, zero),
+        F.when(~same, _contrib(F.col("h_out"), one, last_len, zero, zero)),
+        F.when(long_visit, _contrib(F.col("h_in") + _one_hour(), zero, zero, one, hour)),
+        F.when(long_visit, _contrib(F.col("h_out"), zero, zero, -one, -hour)),
     )
     contrib = v.select("zone_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull()).select("zone_id", "c.*")
     return _realise(contrib, zoned(events).select("zone_id"), lo, hi)

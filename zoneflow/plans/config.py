@@ -62,7 +62,7 @@ def config_sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     cameras = cfg.upsert_cameras(t.cameras, snaps)
     zones = cfg.upsert_zones(t.zones, snaps)
     rules = cfg.replace_thresholds(t.zone_thresholds, snaps)
-    violations = cfg.check_constraints(tenants, cameras, zones, rules, t.zone_events.limit(0))
+    violations = cfg.check_constraints(tenants, cameras, zones, rules)
     overwrite_table(spark, f"{out}/violations", violations)
     for name, df in (("tenants", tenants), ("cameras", cameras), ("zones", zones), ("zone_thresholds", rules)):
         overwrite_table(spark, f"{out}/{name}", df)

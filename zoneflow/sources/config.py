@@ -230,8 +230,13 @@ def replace_thresholds(thresholds: DataFrame, snapshots: DataFrame) -> DataFrame
     return kept.select("zone_id", "metric", "threshold", "level").unionByName(new_rules)
 
 
-def check_constraints(tenants: DataFrame, cameras: DataFrame, zones: DataFrame, thresholds: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per (table, rule, key value) violating the schema's keys and references."""
+def check_constraints(
+    tenants: DataFrame, cameras: DataFrame, zones: DataFrame, thresholds: DataFrame, events: DataFrame | None = None
+) -> DataFrame:
+    """One row per (table, rule, key value) violating the schema's keys and references.
+
+    Without `events` only the dimension tables are checked.
+    """
 
     def dup(df, table, cols):
         nonnull = F.lit(True)
@@ -253,12 +258,15 @@ def check_constraints(tenants: DataFrame, cameras: DataFrame, zones: DataFrame,
         dup(cameras, "cameras", ["camera_id"]),
         dup(zones, "zones", ["zone_id"]),
         dup(thresholds, "zone_thresholds", ["zone_id", "metric"]),
-        dup(events, "zone_events", ["id"]),
-        counted(events.where(F.col("ts").isNull()), "zone_events", "null_key", "id"),
         counted(thresholds.where(F.col("metric").isNull()), "zone_thresholds", "null_key", "zone_id"),
         counted(zones.join(cameras.select("camera_id"), "camera_id", "left_anti"), "zones", "missing_camera", "camera_id"),
         counted(thresholds.join(zones.select("zone_id"), "zone_id", "left_anti"), "zone_thresholds", "missing_zone", "zone_id"),
     ]
+    if events is not None:
+        parts += [
+            dup(events, "zone_events", ["id"]),
+            counted(events.where(F.col("ts").isNull()), "zone_events", "null_key", "id"),
+        ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
