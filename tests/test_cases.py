@@ -334,3 +334,36 @@ def test_visit_across_midnight_is_one_visit(spark):
     got = sorted((r.event, r.ts, r.dwell_seconds) for r in visits.zone_transitions(membership, frames_df, cam, zones).collect())
     naive = [t.replace(tzinfo=None) for t in times]
     assert got == [("enter", naive[1], None), ("exit", naive[4], 3.0)]
+
+
+def test_hourly_upsert_law(spark, small, tmp_path):
+    from zoneflow.plans.hourly import write_hourly
+    from zoneflow.sources.tables import Tables
+
+    t = Tables(spark, small)
+    path = str(tmp_path / "hourly")
+    part = rollups.hourly_metrics(t.zone_events, t.zones, start=dt.datetime(2026, 3, 20, 5, 0, tzinfo=UTC),
+                                  end=dt.datetime(2026, 3, 22, 5, 0, tzinfo=UTC))
+    full = rollups.hourly_metrics(t.zone_events, t.zones)
+    write_hourly(spark, path, part)
+    write_hourly(spark, path, full)
+    once = write_hourly(spark, path, part).select(*rollups.HOURLY_COLUMNS)
+    assert once.count() == full.count()
+    assert once.exceptAll(full).count() == 0 and full.exceptAll(once).count() == 0
+
+
+def test_weekly_report_rerun_overwrites(spark, tmp_path):
+    from zoneflow.plans.reports import write_weekly_reports
+
+    path = str(tmp_path / "reports")
+    digests = spark.createDataFrame([(dt.date(2026, 3, 2), "a"), (dt.date(2026, 3, 9), "b")], "week_start date, markdown string")
+    first = dt.datetime(2026, 3, 20, 0, 0, tzinfo=UTC)
+    later = dt.datetime(2026, 3, 27, 0, 0, tzinfo=UTC)
+    write_weekly_reports(spark, path, digests, first)
+    again = spark.createDataFrame([(dt.date(2026, 3, 9), "b2")], "week_start date, markdown string")
+    rows = {r.start_date: r for r in write_weekly_reports(spark, path, again, later).collect()}
+    assert set(rows) == {dt.date(2026, 3, 2), dt.date(2026, 3, 9)}
+    assert rows[dt.date(2026, 3, 9)].summary_markdown == "b2" and rows[dt.date(2026, 3, 9)].end_date == dt.date(2026, 3, 16)
+    assert rows[dt.date(2026, 3, 9)].generated_at == later.replace(tzinfo=None)
+    assert rows[dt.date(2026, 3, 2)].generated_at == first.replace(tzinfo=None)
+    assert all(r.status == "completed" for r in rows.values())
