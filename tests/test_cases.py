@@ -319,6 +319,14 @@ def test_scan_events_reads_the_range(spark, small, tmp_path):
     assert got.exceptAll(want).count() == 0
     stored = spark.read.parquet(log)
     assert stored.select("id").distinct().count() == stored.count() == ev.count()
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        scan_events(spark, log, start, end).explain()
+    scan_lines = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
+    assert scan_lines and "2026-03-10-13" in scan_lines[0]
 
 
 def test_visit_across_midnight_is_one_visit(spark):
