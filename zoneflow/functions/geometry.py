@@ -99,5 +99,5 @@ def ring_centroid(ring: Column) -> Column:
 
 def zone_color(zone_id: Column) -> Column:
     """Palette colour (B, G, R) of a zone id."""
-    palette = F.create_map(*[x for k, rgb in ZONE_COLORS.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in rgb]))])
-    return F.coalesce(F.try_element_at(palette, zone_id.cast("int")), F.array(*[F.lit(c) for c in DEFAULT_COLOR]))
+    palette = F.create_map(*[x for k, rgb in ZONE_COLORS.items() for x in (F.lit(k).cast("long"), F.array(*[F.lit(c) for c in rgb]))])
+    return F.coalesce(F.try_element_at(palette, zone_id.cast("long")), F.array(*[F.lit(c) for c in DEFAULT_COLOR]))

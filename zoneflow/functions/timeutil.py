@@ -68,26 +68,16 @@ def local_hour(ts: Column, tz: str = DEFAULT_TZ) -> Column:
 def hour_start_utc(ts: Column, tz: str = DEFAULT_TZ) -> Column:
     """UTC instant at which the local hour holding `ts` starts.
 
-    With a fixed offset this is integer arithmetic on epoch microseconds;
-    with a named zone the wall clock is truncated there and converted back.
+    The part of the hour that has passed on the wall clock is taken off the
+    instant, so an hour that a clock change repeats stays two hours.
     """
     offset = fixed_offset_micros(tz)
     if offset is not None:
-        local = F.unix_micros(ts) + F.lit(offset)
-        start = local - F.pmod(local, F.lit(MICROS_PER_HOUR)) - F.lit(offset)
-        return F.timestamp_micros(start)
-    return utc_instant(local_hour(ts, tz), tz)
-
-
-def local_hour_bounds(ts: Column, tz: str = DEFAULT_TZ) -> Column:
-    """Struct (hour_local, start_utc, end_utc) of the local hour holding `ts`."""
-    hour = local_hour(ts, tz)
-    start = utc_instant(hour, tz)
-    return F.struct(
-        hour.alias("hour_local"),
-        start.alias("start_utc"),
-        utc_instant(hour + F.expr("INTERVAL 1 HOUR"), tz).alias("end_utc"),
-    )
+        passed = F.pmod(F.unix_micros(ts) + F.lit(offset), F.lit(MICROS_PER_HOUR))
+    else:
+        wall = local_wall_clock(ts, tz)
+        passed = F.pmod(F.unix_micros(wall.cast("timestamp")), F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(F.unix_micros(ts) - passed)
 
 
 def previous_hour(as_of, tz: str = DEFAULT_TZ) -> Column:
@@ -114,14 +104,3 @@ def week_start(local_ts: Column) -> Column:
 def micros(ts: Column) -> Column:
     """Microseconds since the epoch of an instant."""
     return F.unix_micros(ts)
-
-
-def clip_seconds(enter: Column, exit_: Column, start: Column, end: Column) -> Column:
-    """Seconds between the later of (enter, start) and the earlier of (exit, end).
-
-    The result is negative when the exit precedes the enter.  Null inputs give
-    null: open visits must be dropped before clipping.
-    """
-    hi = F.least(micros(exit_), micros(end))
-    lo = F.greatest(micros(enter), micros(start))
-    return F.when(exit_.isNotNull() & enter.isNotNull(), (hi - lo) / MICROS_PER_SECOND)

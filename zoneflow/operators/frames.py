@@ -23,24 +23,30 @@ def select_cameras(frames: DataFrame, cameras: DataFrame, ids: list[int] | None
     return frames.join(c, "camera_id").select("camera_id", "tenant_id", "ts", "frame")
 
 
+def _with_image(times: DataFrame, frames: DataFrame) -> DataFrame:
+    """The chosen camera times with their image; frames of one camera and time are copies of each other.
+
+    Times are chosen before images are read, so no image is ever sorted or compared.
+    """
+    return times.join(frames.select("camera_id", "ts", "frame"), ["camera_id", "ts"]).dropDuplicates(["camera_id", "ts"])
+
+
 def sample_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     """The first frame of every 1/fps slot of each configured camera.
 
     slot = floor(epoch micros x fps / 1e6), fps defaulting to 30.
     """
     c = cameras.select("camera_id", F.coalesce(F.col("fps"), F.lit(DEFAULT_FPS)).cast("long").alias("fps"))
-    slot = F.floor(F.unix_micros(F.col("ts")) * F.col("fps") / F.lit(1_000_000)).cast("long")
-    picked = frames.join(c, "camera_id").withColumn("slot", slot).groupBy("camera_id", "slot").agg(
-        F.min(F.struct("ts", "frame")).alias("first")
-    )
-    return picked.select("camera_id", "slot", "first.ts", "first.frame")
+    scaled = F.unix_micros(F.col("ts")) * F.col("fps")
+    slot = ((scaled - F.pmod(scaled, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+    times = frames.select("camera_id", "ts").join(c, "camera_id").withColumn("slot", slot)
+    first = times.groupBy("camera_id", "slot").agg(F.min("ts").alias("ts"))
+    return _with_image(first, frames).select("camera_id", "slot", "ts", "frame")
 
 
 def latest_frame(frames: DataFrame) -> DataFrame:
     """The newest frame of every camera."""
-    return frames.groupBy("camera_id").agg(F.max(F.struct("ts", "frame")).alias("last")).select(
-        "camera_id", "last.ts", "last.frame"
-    )
+    return _with_image(frames.groupBy("camera_id").agg(F.max("ts").alias("ts")), frames).select("camera_id", "ts", "frame")
 
 
 def tracked_people(detections: DataFrame) -> DataFrame:

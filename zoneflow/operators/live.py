@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.timeutil import ts_lit
 from zoneflow.operators.events import event_delta, is_enter, is_exit, zoned
+from zoneflow.sources.messages import iso_utc_text
 
 EVENT_COLUMNS = ["id", "tenant_id", "camera_id", "zone_id", "track_id", "event", "ts", "dwell_seconds"]
 # What occupancy needs of a track's newest row.
@@ -151,7 +152,7 @@ def snapshot_json(snapshot: DataFrame, as_of) -> DataFrame:
         F.struct("occupancy", "avg_dwell_seconds_5m").alias("value"),
     )
     zones_map = snapshot.agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("zones"))
-    stamp = F.date_format(as_of_col, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    stamp = iso_utc_text(as_of_col)
     return zones_map.select(
         as_of_col.alias("as_of"),
         F.to_json(F.struct(stamp.alias("timestamp"), F.coalesce("zones", F.create_map().cast("map<string,struct<occupancy:bigint,avg_dwell_seconds_5m:double>>")).alias("zones"))).alias("value"),

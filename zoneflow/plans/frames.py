@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zoneflow.operators import frames as fr
 from zoneflow.operators import visits
 from zoneflow.session import run_folder
-from zoneflow.sources.storage import append_partitioned, hour_partition, read_if_exists
+from zoneflow.sources.storage import append_partitioned, hour_partition, read_if_exists, stored_table
 from zoneflow.sources.tables import Tables
 
 
@@ -69,7 +69,7 @@ def append_events(spark: SparkSession, log_path: str, events: DataFrame) -> Data
         "tenant_id", "camera_id", "zone_id", "track_id", "event", "ts", "dwell_seconds",
     ).withColumn("batch", F.lit(batch)).withColumn("hour", hour_partition("ts"))
     append_partitioned(rows, log_path, "hour")
-    return spark.read.parquet(log_path).where(F.col("batch") == batch).drop("batch", "hour")
+    return stored_table(spark, log_path, rows).where(F.col("batch") == batch).drop("batch", "hour")
 
 
 def detections_to_zone_events(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:

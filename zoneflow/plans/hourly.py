@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.functions.timeutil import DEFAULT_TZ, MICROS_PER_SECOND
+from zoneflow.functions.timeutil import DEFAULT_TZ, MICROS_PER_SECOND, hour_start_utc, ts_lit
 from zoneflow.operators import rollups
 from zoneflow.session import run_folder
 from zoneflow.sources.storage import upsert_partitions
@@ -253,6 +253,28 @@ def hourly_rollup(
     return write_hourly(spark, path, rows).select(*rollups.HOURLY_COLUMNS)
 
 
+def middle_id(events: DataFrame, parts: int = 4096) -> float:
+    """Median id, found by counting ids in ever narrower ranges, so no task holds all of them."""
+    total, low, high = events.agg(F.count("id"), F.min("id"), F.max("id")).first()
+    if not total:
+        return 0.0
+
+    def at(rank: int) -> int:
+        first, last = low, high
+        while first < last:
+            width = -(-(last - first + 1) // parts)
+            part = F.floor((F.col("id") - F.lit(first)) / F.lit(width)).cast("long")
+            counts = events.where(F.col("id").between(first, last)).groupBy(part.alias("part")).count().orderBy("part").collect()
+            for row in counts:
+                if rank < row["count"]:
+                    first, last = first + row["part"] * width, min(last, first + (row["part"] + 1) * width - 1)
+                    break
+                rank -= row["count"]
+        return first
+
+    return (at((total - 1) // 2) + at(total // 2)) / 2
+
+
 def late_hour_repair(
     spark: SparkSession, tables_dir: str, last_id=None, hourly_path: str | None = None, tz: str = DEFAULT_TZ
 ) -> DataFrame:
@@ -265,14 +287,14 @@ def late_hour_repair(
     """
     t = Tables(spark, tables_dir)
     events = t.zone_events
-    cutoff = last_id if last_id is not None else events.select(F.median("id")).first()[0]
+    cutoff = last_id if last_id is not None else middle_id(events)
     first_new = events.where(F.col("id") > F.lit(cutoff)).select(F.min("ts")).first()[0]
     if first_new is None:
         return spark.createDataFrame([], rollups.hourly_metrics(events, t.zones, tz).schema)
     rows = rollups.hourly_metrics(events, t.zones, tz, rollups.CLASSIC, start=first_new)
     path = hourly_path or f"{run_folder(spark, 'hourly_metrics')}/hourly_metrics"
     stored = write_hourly(spark, path, rows)
-    return stored.join(rows.select("ts", "zone_id"), ["ts", "zone_id"], "left_semi").select(*rollups.HOURLY_COLUMNS)
+    return stored.where(F.col("ts") >= hour_start_utc(ts_lit(first_new), tz)).select(*rollups.HOURLY_COLUMNS)
 
 
 def minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,14 +16,13 @@ state like any other; a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zoneflow.functions.timeutil import ts_lit
 from zoneflow.operators.events import is_enter, zoned
 from zoneflow.operators.live import DWELL_WINDOW_MINUTES, dwell_exits
-from zoneflow.sources.storage import upsert_latest
+from zoneflow.sources.storage import read_if_exists, upsert_latest
 
 STATE_BUCKETS = 64
 
@@ -32,9 +31,8 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("zone_id", "track_id"), F.lit(STATE_BUCKETS)).cast("int")
 
 
-def snapshot_from_state(last_rows: DataFrame, exits: DataFrame, zones: DataFrame) -> DataFrame:
-    """Snapshot at the newest event time held in the state."""
-    as_of = last_rows.select(F.max("last.ts")).scalar()
+def snapshot_from_state(last_rows: DataFrame, exits: DataFrame, zones: DataFrame, as_of: Column) -> DataFrame:
+    """Snapshot of the state at a moment no earlier than its newest row."""
     timeouts = zones.select("zone_id", "ghost_timeout_minutes").where(F.col("ghost_timeout_minutes").isNotNull())
     occ = (
         last_rows.where(is_enter(F.col("last.event")))
@@ -70,15 +68,20 @@ def start_snapshot(
         dwell_exits(batch).select("zone_id", "id", "ts", "dwell_seconds").withColumn("day", F.to_date("ts")).write.mode(
             "overwrite"
         ).partitionBy("day").parquet(f"{state_dir}/exits/batch_id={batch_id}")
-        as_of = last_rows.select(F.max("last.ts")).first()[0]
-        exits = spark.read.parquet(f"{state_dir}/exits")
-        if as_of is not None:
-            # Only the day(s) of the trailing window are read.
-            exits = exits.where(F.col("day") >= F.to_date(ts_lit(as_of) - F.make_dt_interval(mins=F.lit(DWELL_WINDOW_MINUTES))))
-        snap = snapshot_from_state(last_rows, exits, zones)
+        # Every event moves the clock, also one without a zone.
+        newest_us = batch.agg(F.unix_micros(F.max("ts"))).first()[0]
+        before = read_if_exists(spark, f"{state_dir}/progress")
+        if before is not None:
+            earlier = before.where(F.col("batch_id") < batch_id).agg(F.max("as_of_us")).first()[0]
+            newest_us = max((x for x in (newest_us, earlier) if x is not None), default=None)
+        as_of = F.timestamp_micros(F.lit(newest_us).cast("long"))
+        # Only the day(s) of the trailing window are read; there may be no exit yet.
+        exits = spark.read.schema("zone_id long, id long, ts timestamp, dwell_seconds double, day date").parquet(f"{state_dir}/exits")
+        exits = exits.where(F.col("day") >= F.to_date(as_of - F.make_dt_interval(mins=F.lit(DWELL_WINDOW_MINUTES))))
+        snap = snapshot_from_state(last_rows, exits, zones, as_of)
         snap.write.mode("overwrite").parquet(f"{state_dir}/snapshots/batch_id={batch_id}")
         # A snapshot may be empty; the progress row records that it was written.
-        spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
+        spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(newest_us).cast("long").alias("as_of_us")).write.mode("overwrite").parquet(
             f"{state_dir}/progress/batch_id={batch_id}"
         )
 

@@ -1,9 +1,9 @@
 """Detection-to-event job as a stream.
 
 Frames and detections arrive as two streams, unioned into one.  Rows wait in
-a pending table until both streams have passed their time, so a frame is
-processed only when all its boxes are in; released frames are processed in
-time order per camera.  Open visits are state: the visits open at each
+a pending table until both streams have passed their time for their camera, so
+a frame is processed only when all its boxes are in, and a slow camera loses
+nothing to a fast one; released frames are processed in time order per camera.  Open visits are state: the visits open at each
 camera's last processed frame, with their enter time, are carried into the
 next release, so a visit that spans micro-batches emits one enter and one
 exit.  Each release writes its events, its open visits and its last frames
@@ -23,6 +23,7 @@ from zoneflow.sources.storage import read_if_exists
 
 BOX_COLUMNS = ["box_index", "class_id", "score", "track_id", "x1", "y1", "x2", "y2"]
 EVENT_COLUMNS = ["tenant_id", "camera_id", "zone_id", "track_id", "event", "ts", "dwell_seconds"]
+OPEN_VISITS = "camera_id long, ts timestamp, zone_id long, track_id long, enter_ts timestamp"
 
 
 def union_inputs(frames: DataFrame, detections: DataFrame) -> DataFrame:
@@ -41,22 +42,26 @@ def _last_progress(spark: SparkSession, state_dir: str, before: int):
     return rows[0] if rows else None
 
 
-def _release(spark, state_dir, batch_id, upto, cameras, zones):
-    """Process pending frames with ts in (previous release, upto]."""
+def _release(spark, state_dir, batch_id, cameras, zones, everything=False):
+    """Process each camera's pending frames after its last processed one, as far as frames and boxes are in."""
     prev = _last_progress(spark, state_dir, batch_id)
-    lo = prev.released if prev is not None else None
     pending = spark.read.parquet(f"{state_dir}/pending").where(F.col("batch_id") <= batch_id)
-    window = F.col("ts") <= F.lit(upto) if upto is not None else F.lit(True)
-    if lo is not None:
-        window = window & (F.col("ts") > F.lit(lo))
-    rows = pending.where(window)
+    heads = pending.groupBy("camera_id").agg(
+        F.max(F.when(F.col("kind") == "frame", F.col("ts"))).alias("frames_to"),
+        F.max(F.when(F.col("kind") == "box", F.col("ts"))).alias("boxes_to"),
+    )
+    ready = F.lit(True) if everything else (F.col("ts") <= F.col("frames_to")) & (F.col("ts") <= F.col("boxes_to"))
+    rows = pending.join(heads, "camera_id").where(ready)
+    if prev is not None:
+        done = spark.read.schema("camera_id long, ts timestamp").parquet(f"{state_dir}/last_frame/batch_id={prev.batch_id}").withColumnRenamed("ts", "done_to")
+        rows = rows.join(done, "camera_id", "left").where(F.col("done_to").isNull() | (F.col("ts") > F.col("done_to")))
     new_frames = rows.where(F.col("kind") == "frame").select("camera_id", "ts")
     boxes = rows.where(F.col("kind") == "box").select("camera_id", "ts", *BOX_COLUMNS)
     carried = None
     frames_in = new_frames
     if prev is not None:
-        carried = spark.read.parquet(f"{state_dir}/open/batch_id={prev.batch_id}")
-        last = spark.read.parquet(f"{state_dir}/last_frame/batch_id={prev.batch_id}")
+        carried = spark.read.schema(OPEN_VISITS).parquet(f"{state_dir}/open/batch_id={prev.batch_id}")
+        last = spark.read.schema("camera_id long, ts timestamp").parquet(f"{state_dir}/last_frame/batch_id={prev.batch_id}")
         frames_in = new_frames.unionByName(last.select("camera_id", "ts"))
     membership = fr.zone_membership(fr.tracked_people(boxes), zones)
     runs = visits.visit_runs(membership, frames_in, cameras, carried).checkpoint(eager=True)
@@ -69,10 +74,7 @@ def _release(spark, state_dir, batch_id, upto, cameras, zones):
     )
     open_now.write.mode("overwrite").parquet(f"{state_dir}/open/batch_id={batch_id}")
     last_frames.write.mode("overwrite").parquet(f"{state_dir}/last_frame/batch_id={batch_id}")
-    released = upto
-    if released is None:
-        released = rows.agg(F.max("ts")).first()[0] or lo
-    spark.createDataFrame([(batch_id, released)], "batch_id long, released timestamp").write.mode("overwrite").parquet(
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(
         f"{state_dir}/progress/batch_id={batch_id}"
     )
 
@@ -86,12 +88,7 @@ def start_transitions(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{state_dir}/pending/batch_id={batch_id}")
-        seen = spark.read.parquet(f"{state_dir}/pending").where(F.col("batch_id") <= batch_id)
-        heads = seen.groupBy("kind").agg(F.max("ts").alias("hi")).collect()
-        by_kind = {r.kind: r.hi for r in heads}
-        if "frame" not in by_kind or "box" not in by_kind:
-            return
-        _release(spark, state_dir, batch_id, min(by_kind["frame"], by_kind["box"]), cameras, zones)
+        _release(spark, state_dir, batch_id, cameras, zones)
 
     return (
         inputs.writeStream.foreachBatch(write_batch)
@@ -106,7 +103,7 @@ def flush(spark: SparkSession, state_dir: str, cameras: DataFrame, zones: DataFr
     prog = read_if_exists(spark, f"{state_dir}/progress")
     pend = spark.read.parquet(f"{state_dir}/pending").select(F.max("batch_id")).first()[0]
     last = prog.select(F.max("batch_id")).first()[0] if prog is not None else -1
-    _release(spark, state_dir, max(pend, last) + 1, None, cameras, zones)
+    _release(spark, state_dir, max(pend, last) + 1, cameras, zones, everything=True)
 
 
 def read_events(spark: SparkSession, state_dir: str) -> DataFrame:
