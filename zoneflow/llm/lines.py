@@ -27,7 +27,9 @@ HASH_BITS = 44
 #: Characters of text that are hashed together.
 CHUNK = 1 << 20
 #: Counters of the table that tells common shingles from rare ones, and bits of the filter on suspect lines.
-COUNTERS, FILTER = 1 << 18, 1 << 24
+COUNTERS, FILTER = 1 << 16, 1 << 24
+#: Pairs of lines that are compared together.
+PAIRS = 20_000
 
 
 @dataclass
@@ -53,7 +55,7 @@ def line_sets(texts: list[str], shingle_words: int, hasher: WordHasher) -> LineS
     data = LOWER[np.frombuffer(b"\n".join(encoded), np.uint8)]
     starts, ends = word_spans(data, ALPHANUMERIC)
     breaks = data == ord("\n")
-    line = np.cumsum(breaks)[starts] if len(starts) else starts
+    line = np.cumsum(breaks, dtype=np.int32)[starts].astype(np.int64) if len(starts) else starts
     shingles = hasher.runs(hasher.words(data, starts, ends), shingle_words) >> np.uint64(64 - HASH_BITS)
     first, last = line[: len(shingles)], line[shingle_words - 1 :]
     whole = first == last
@@ -80,31 +82,45 @@ def needed(size: np.ndarray | int, similarity: float) -> np.ndarray:
 def rarest(sets: LineSets, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Line and shingle of every prefix: the rarest shingles, of which similar sets share at least one."""
     line = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
-    order = np.lexsort((sets.shingles, counts[sets.shingles % np.uint64(len(counts))], line))
+    common = counts[sets.shingles & np.uint64(len(counts) - 1)]
+    order = np.argsort((line << HASH_BITS) + common, kind="stable") if len(sets.sizes) < 1 << 19 else np.lexsort((common, line))
     place = np.arange(len(line)) - np.repeat(sets.starts, sets.sizes)
     taken = place < np.repeat(sets.sizes - needed(sets.sizes, similarity) + 1, sets.sizes)
     return line[taken], sets.shingles[order][taken]
 
 
-def earliest_matches(order: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
-    """(position of a set, position of the first one before it that is similar enough), for those that have one.
+def alike(one: np.ndarray, other: np.ndarray, sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Whether sets one[k] and other[k] are similar enough, for all k at once."""
+    used, places = np.unique(np.concatenate([one, other]), return_inverse=True)
+    some = [sets[k] for k in used]
+    lengths = np.array([len(own) for own in some], np.int64)
+    starts, flat = np.cumsum(lengths) - lengths, np.concatenate(some).view(np.uint32).astype(np.uint64)
+    sizes, starts = lengths[places], starts[places]
+    pairs = np.tile(np.arange(len(one), dtype=np.uint64), 2)
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    values = np.sort(np.repeat(pairs, sizes) << np.uint64(32) | flat[np.repeat(starts, sizes) + within])
+    twice = values[1:][values[1:] == values[:-1]] >> np.uint64(32)
+    shared = np.bincount(twice.astype(np.int64), minlength=len(one))
+    return shared >= similarity * (sizes[: len(one)] + sizes[len(one) :] - shared) - 1e-9
 
-    `order` ranks the sets by where they first occur.  Sizes are compared before shingles are.
+
+def earliest_matches(starts: np.ndarray, ends: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the sets that are similar to one before them in their group, and of the first such one.
+
+    Groups are the ranges from `starts` to `ends`.  All groups advance together: every set is compared with the
+    first of its group, those that don't match with the second, and so on.
     """
-    ranked = np.argsort(order, kind="stable")
-    sizes = np.array([len(sets[k]) for k in ranked])
-    joined, starts = np.concatenate([sets[k] for k in ranked]), np.cumsum(np.append(0, sizes))
-    found = []
-    for at in range(1, len(ranked)):
-        size = sizes[at]
-        likely = (sizes[:at] >= similarity * size - 1e-9) & (size >= similarity * sizes[:at] - 1e-9)
-        if not likely.any():
-            continue
-        shared = np.add.reduceat(np.isin(joined[: starts[at]], joined[starts[at] : starts[at + 1]]).astype(np.int64), starts[:at])
-        match = likely & (shared >= similarity * (size + sizes[:at] - shared) - 1e-9)
-        if match.any():
-            found.append((int(ranked[at]), int(ranked[match.argmax()])))
-    return found
+    group = np.repeat(starts, ends - starts)
+    left, found = np.arange(len(group)), [np.zeros((0, 2), np.int64)]
+    step = 0
+    while len(left := left[left > group[left] + step]):
+        earlier = group[left] + step
+        match = np.concatenate([alike(left[k : k + PAIRS], earlier[k : k + PAIRS], sets, similarity) for k in range(0, len(left), PAIRS)])
+        found.append(np.column_stack([left[match], earlier[match]]))
+        left = left[~match]
+        step += 1
+    both = np.concatenate(found)
+    return both[:, 0], both[:, 1]
 
 
 def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -125,35 +141,39 @@ def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: flo
                 part = batch[chunk == number]
                 yield part["doc_id"].to_numpy(), line_sets(part["text"].tolist(), shingle_words, hasher)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for _, sets in chunks(batches):
-            counts += np.bincount((sets.shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield pd.DataFrame({"counter": np.flatnonzero(counts), "count": counts[counts > 0]})
-
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
         for ids, sets in chunks(batches):
+            counts += np.bincount((sets.shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
             yield pd.DataFrame({"doc_id": ids[sets.document], "line": sets.line, "signature": sets.signatures})
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"doc_id": None, "line": used, "signature": counts[used]})
 
-    totals = texts.mapInPandas(counted, "counter int, count long").groupBy("counter").agg(F.sum("count").alias("count")).toPandas()
+    # rows without a doc_id hold a counter and how many shingles it counts
+    both = texts.mapInPandas(placed, StructType([documents.schema["doc_id"]]).add("line", "long").add("signature", "long")).checkpoint()
+    lines = both.where("doc_id is not null")
+    totals = both.where("doc_id is null").groupBy("line").agg(F.sum("signature").alias("count")).toPandas()
     counts = np.zeros(COUNTERS, np.int64)
-    counts[totals["counter"]] = totals["count"]
+    counts[totals["line"]] = totals["count"]
     rarity = context.broadcast(counts)
 
     def prefixed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, sets in chunks(batches):
             line, shingle = rarest(sets, rarity.value, similarity)
-            yield pd.DataFrame({"shingle": shingle.astype(np.int64), "signature": sets.signatures[line]}).drop_duplicates()
+            yield pd.DataFrame({"shingle": shingle.astype(np.int64), "signature": sets.signatures[line]})
 
     def suspected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_runs(batches, "shingle"):
             rows = rows.drop_duplicates()
-            yield rows[rows.duplicated("shingle", keep=False)]
+            rows = rows[rows.duplicated("shingle", keep=False)]
+            starts, ends = run_bounds(rows["shingle"].to_numpy())
+            sums = np.add.reduceat(mix(rows["signature"].to_numpy().view(np.uint64)), starts) if len(starts) else starts
+            yield pd.DataFrame({"lines": np.repeat(sums.view(np.int64), ends - starts), "signature": rows["signature"]}).drop_duplicates()
 
-    lines = texts.mapInPandas(placed, StructType([documents.schema["doc_id"]]).add("line", "long").add("signature", "long")).checkpoint()
     firsts = lines.groupBy("signature").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     prefixes = texts.mapInPandas(prefixed, "shingle long, signature long")
-    suspects = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(suspected, "shingle long, signature long").checkpoint()
+    suspects = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(suspected, "lines long, signature long")
+    suspects = suspects.distinct().checkpoint()  # lines that share several shingles are compared once
     slots = suspects.select(F.pmod("signature", F.lit(FILTER)).cast("int").alias("slot")).distinct().toPandas()["slot"]
     bits = np.zeros(FILTER, bool)
     bits[slots] = True
@@ -170,22 +190,16 @@ def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: flo
             yield pd.DataFrame({"signature": signatures[asked], "shingles": [short[sets.starts[k] : ends[k]].tobytes() for k in asked]})
 
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_runs(batches, "shingle"):
-            signatures = rows["signature"].to_numpy()
-            order = np.empty(len(rows), np.int64)
-            order[np.lexsort((rows["line"], rows["doc_id"]))] = np.arange(len(rows))
+        for rows in whole_runs(batches, "lines"):
+            rows = rows.sort_values(["lines", "doc_id", "line"], ignore_index=True)
             sets = [np.frombuffer(one, np.int32) for one in rows["shingles"]]
-            pairs = []
-            for start, end in zip(*run_bounds(rows["shingle"].to_numpy()), strict=True):
-                pairs += [(start + one, start + other) for one, other in earliest_matches(order[start:end], sets[start:end], similarity)]
-            found = np.array(pairs, np.int64).reshape(-1, 2)
-            earlier = rows.iloc[found[:, 1]][["doc_id", "line"]].reset_index(drop=True)
-            yield earlier.assign(signature=signatures[found[:, 0]])
+            later, earlier = earliest_matches(*run_bounds(rows["lines"].to_numpy()), sets, similarity)
+            yield rows.loc[earlier, ["doc_id", "line"]].reset_index(drop=True).assign(signature=rows["signature"].to_numpy()[later])
 
     sets = texts.mapInPandas(gathered, "signature long, shingles binary").groupBy("signature").agg(F.first("shingles").alias("shingles"))
     described = suspects.select("signature").distinct().join(firsts, "signature").join(sets, "signature")
-    compared = suspects.join(described, "signature").select("shingle", "signature", "first.*", "shingles")
-    pairs = compared.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(matched, StructType(lines.schema.fields))
+    compared = suspects.join(described, "signature").select("lines", "signature", "first.*", "shingles")
+    pairs = compared.repartition("lines").sortWithinPartitions("lines").mapInPandas(matched, StructType(lines.schema.fields))
     similar = pairs.groupBy("signature").agg(F.min(F.struct("doc_id", "line")).alias("similar"))
     earliest = firsts.join(similar, "signature", "left").select("signature", F.least("first", F.coalesce("similar", "first")).alias("earliest"))
     later = lines.join(earliest, "signature").where(F.struct("doc_id", "line") > F.col("earliest"))
