@@ -122,6 +122,7 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
     sizes = sorted({size for size, _ in groups})
     guards = "|".join(sorted(guard_words(notices, containment)))
     possible = documents.select("doc_id", "text").where(F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{guards})(?![\p{{L}}\p{{N}}])"))
+    possible = possible.checkpoint()  # few documents pass, and each shingle length reads them again
     known = documents.sparkSession.createDataFrame(
         [(f"{size} {most}", name, text) for (size, most), some in groups.items() for name, text in some], "doc_id string, license string, text string"
     )

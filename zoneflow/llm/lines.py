@@ -41,16 +41,27 @@ class LineSets:
     starts: np.ndarray  # of each line: where its shingles begin
     sizes: np.ndarray
     shingles: np.ndarray
+    signatures: np.ndarray  # of each line: a value that lines with the same shingles share
 
-    @property
-    def signatures(self) -> np.ndarray:
-        """A value per line that lines with the same shingles share."""
-        sums = np.add.reduceat(mix(self.shingles), self.starts) if len(self.starts) else np.zeros(0, np.uint64)
-        return sums.view(np.int64)
 
+def distinct_shingles(line: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and their shingles in rising order without repeats; `line` is in order already."""
+    if len(line) and line[-1] < 1 << (64 - HASH_BITS):
+        both = np.sort(line.astype(np.uint64) << np.uint64(HASH_BITS) | shingles)
+        both = both[np.append(True, both[1:] != both[:-1])]
+        return (both >> np.uint64(HASH_BITS)).astype(np.int64), both & np.uint64((1 << HASH_BITS) - 1)
+    order = np.lexsort((shingles, line))
+    line, shingles = line[order], shingles[order]
+    new = np.append(True, (line[1:] != line[:-1]) | (shingles[1:] != shingles[:-1]))[: len(line)]
+    return line[new], shingles[new]
 
-def line_sets(texts: list[str], shingle_words: int, hasher: WordHasher) -> LineSets:
-    """Shingle sets of all lines; words are runs of letters, digits and characters beyond ASCII, in lower case."""
+
+def line_sets(texts: list[str], shingle_words: int, hasher: WordHasher, wanted: np.ndarray | None = None, as_sets: bool = True) -> LineSets:
+    """Shingle sets of all lines; words are runs of letters, digits and characters beyond ASCII, in lower case.
+
+    `wanted` tells by signature, modulo its length, which lines to return.  Without `as_sets` shingles stay in
+    the order of the text, repeats included, which is enough to count them.
+    """
     encoded = [text.encode("utf-8", "surrogatepass") for text in texts]
     data = LOWER[np.frombuffer(b"\n".join(encoded), np.uint8)]
     starts, ends = word_spans(data, ALPHANUMERIC)
@@ -60,18 +71,18 @@ def line_sets(texts: list[str], shingle_words: int, hasher: WordHasher) -> LineS
     first, last = line[: len(shingles)], line[shingle_words - 1 :]
     whole = first == last
     first, shingles = first[whole], shingles[whole]
-    if len(first) and first[-1] < 1 << (64 - HASH_BITS):
-        both = np.sort(first.astype(np.uint64) << np.uint64(HASH_BITS) | shingles)
-        first, shingles = (both >> np.uint64(HASH_BITS)).astype(np.int64), both & np.uint64((1 << HASH_BITS) - 1)
-    else:
-        order = np.lexsort((shingles, first))
-        first, shingles = first[order], shingles[order]
-    new = np.append(True, (first[1:] != first[:-1]) | (shingles[1:] != shingles[:-1]))[: len(first)]
-    first, shingles = first[new], shingles[new]
+    begins, stops = run_bounds(first)
+    signatures = np.add.reduceat(mix(shingles), begins).view(np.int64) if len(begins) else begins
+    if wanted is not None:
+        asked = wanted[signatures % len(wanted)]
+        kept = np.repeat(asked, stops - begins)
+        first, shingles, signatures = first[kept], shingles[kept], signatures[asked]
+    if as_sets:
+        first, shingles = distinct_shingles(first, shingles)
     begins, stops = run_bounds(first)
     text_lines = np.cumsum([0, *(one.count(b"\n") + 1 for one in encoded)])
     document = np.searchsorted(text_lines, first[begins], "right") - 1
-    return LineSets(document, first[begins] - text_lines[document], begins, stops - begins, shingles)
+    return LineSets(document, first[begins] - text_lines[document], begins, stops - begins, shingles, signatures)
 
 
 def needed(size: np.ndarray | int, similarity: float) -> np.ndarray:
@@ -133,17 +144,17 @@ def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: flo
     context = documents.sparkSession.sparkContext
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
 
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, LineSets]]:
+    def chunks(batches: Iterator[pd.DataFrame], **options) -> Iterator[tuple[np.ndarray, LineSets]]:
         hasher = WordHasher()
         for batch in batches:
             chunk = (batch["text"].str.len().cumsum() // CHUNK).to_numpy()
             for number in np.unique(chunk):
                 part = batch[chunk == number]
-                yield part["doc_id"].to_numpy(), line_sets(part["text"].tolist(), shingle_words, hasher)
+                yield part["doc_id"].to_numpy(), line_sets(part["text"].tolist(), shingle_words, hasher, **options)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.int64)
-        for ids, sets in chunks(batches):
+        for ids, sets in chunks(batches, as_sets=False):
             counts += np.bincount((sets.shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
             yield pd.DataFrame({"doc_id": ids[sets.document], "line": sets.line, "signature": sets.signatures})
         used = np.flatnonzero(counts)
@@ -181,10 +192,9 @@ def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: flo
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.unpackbits(wanted.value).astype(bool)
-        for _, sets in chunks(batches):
+        for _, sets in chunks(batches, wanted=known):
             signatures = sets.signatures
-            asked = np.flatnonzero(known[signatures % FILTER])
-            asked = asked[np.unique(signatures[asked], return_index=True)[1]]
+            asked = np.unique(signatures, return_index=True)[1]
             short = sets.shingles.astype(np.uint32).view(np.int32)
             ends = sets.starts + sets.sizes
             yield pd.DataFrame({"signature": signatures[asked], "shingles": [short[sets.starts[k] : ends[k]].tobytes() for k in asked]})
@@ -228,5 +238,5 @@ def remove_repeated_lines(documents: DataFrame, shingle_words: int = 5, similari
                 keep.append(not lines or any(map(str.isalnum, text or "")))
             yield with_texts(batch.remove_column(at), texts).filter(pa.array(keep, pa.bool_()))
 
-    joined = documents.join(found, "doc_id", "left").select(*(documents[name] for name in documents.columns), drop)
+    joined = documents.join(found.hint("shuffle_hash"), "doc_id", "left").select(*(documents[name] for name in documents.columns), drop)
     return joined.mapInArrow(edited, StructType(documents.schema.fields))
