@@ -65,7 +65,7 @@ def hour_bounds(events: DataFrame, tz: str = DEFAULT_TZ) -> tuple[Column, Column
 
 def resolve_hours(events: DataFrame, tz: str, start=None, end=None) -> tuple[Column, Column]:
     """First and last hour start of a run: the log's range, or [start, end)."""
-    lo, hi = hour_bounds(events, tz)
+    lo, hi = (None, None) if start is not None and end is not None else hour_bounds(events, tz)
     if start is not None:
         lo = hour_start_utc(ts_lit(start), tz)
     if end is not None:
@@ -198,6 +198,24 @@ def _instant_stats(events: DataFrame, tz: str) -> DataFrame:
     )
 
 
+def _changes_within_hours(events: DataFrame, tz: str) -> DataFrame:
+    """Per zone-hour with events, how the level moves from its opening: change x
+    duration sum, highest change and first instant.  Needs no earlier rows."""
+    per_instant = with_hour(events, tz).groupBy("zone_id", "hour_ts", "ts").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("zone_id", "hour_ts").orderBy("ts")
+    moved = per_instant.select(
+        "zone_id", "hour_ts",
+        _offset_micros(F.col("ts"), F.col("hour_ts")).alias("offset"),
+        F.coalesce(_offset_micros(F.lead("ts").over(w), F.col("hour_ts")), F.lit(MICROS_PER_HOUR)).alias("until"),
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("change"),
+    )
+    return moved.groupBy("zone_id", "hour_ts").agg(
+        F.sum(F.col("change") * (F.col("until") - F.col("offset"))).alias("change_micros"),
+        F.max("change").alias("highest_change"),
+        F.min("offset").alias("first_offset"),
+    )
+
+
 def time_weighted_occupancy(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Classic mean level of zone-hours with events: area / full hour.
 
@@ -268,7 +286,7 @@ def _contrib(hour, pairs, total, diff_pairs, diff_total) -> Column:
     )
 
 
-def _all_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
+def _all_pair_sums(events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
     """Pairs and summed clipped length per (zone, hour), classic rule.
 
     Per (zone, track, hour): e_n enters and x_n exits in the hour, with their
@@ -279,8 +297,10 @@ def _all_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFr
     as offsets.  Hours strictly between a track's event hours hold
     n_e * (later exits) full-hour pairs, added as a difference-array step.
     Sums are doubles: exact for integer totals below 2^53 microseconds.
+    Enters after the range and exits before it are in no pair of its hours.
     """
-    rows = zoned(events).where(F.col("track_id").isNotNull() & (is_enter() | is_exit()))
+    in_pairs = (is_enter() & (F.col("ts") < hi + _one_hour())) | (is_exit() & (F.col("ts") >= lo))
+    rows = zoned(events).where(F.col("track_id").isNotNull() & in_pairs)
     rows = rows.withColumn("hour_ts", hour_start_utc(F.col("ts"), tz))
     off = _offset_micros(F.col("ts"), F.col("hour_ts"))
     per = rows.groupBy("zone_id", "track_id", "hour_ts").agg(
@@ -311,7 +331,7 @@ def _all_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFr
         F.when(has_gap, _contrib(F.col("next_hour"), zero, zero, -quiet, -quiet * hour)),
     )
     contrib = per.select("zone_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull()).select("zone_id", "c.*")
-    return _realise(contrib, zoned(events).select("zone_id"), lo, hi)
+    return _realise(contrib, zone_keys, lo, hi)
 
 
 def visits(events: DataFrame) -> DataFrame:
@@ -331,7 +351,7 @@ def visits(events: DataFrame) -> DataFrame:
     )
 
 
-def _corrected_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
+def _corrected_pair_sums(events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
     """Visit count and summed clipped length per (zone, hour), corrected rule.
 
     A visit gives its partial first and last hours exactly; the full hours
@@ -357,7 +377,16 @@ def _corrected_pair_sums(events: DataFrame, tz: str, lo: Column, hi: Column) ->
         F.when(long_visit, _contrib(F.col("h_out"), zero, zero, -one, -hour)),
     )
     contrib = v.select("zone_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull()).select("zone_id", "c.*")
-    return _realise(contrib, zoned(events).select("zone_id"), lo, hi)
+    return _realise(contrib, zone_keys, lo, hi)
+
+
+def _mean_dwell(events: DataFrame, zone_keys: DataFrame, tz: str, semantics: str, lo: Column, hi: Column) -> DataFrame:
+    """Mean clipped dwell of the given zones in the hours from lo to hi."""
+    sums = (_all_pair_sums if semantics == CLASSIC else _corrected_pair_sums)(events, zone_keys, tz, lo, hi)
+    return sums.select(
+        "zone_id", F.col("hour_ts").alias("ts"), "pairs",
+        (F.col("total_micros") / F.col("pairs") / F.lit(float(MICROS_PER_SECOND))).alias("avg_dwell_seconds"),
+    )
 
 
 def hourly_dwell(events: DataFrame, tz: str = DEFAULT_TZ, semantics: str = CLASSIC, start=None, end=None) -> DataFrame:
@@ -370,11 +399,7 @@ def hourly_dwell(events: DataFrame, tz: str = DEFAULT_TZ, semantics: str = CLASS
     """
     _check_semantics(semantics)
     lo, hi = resolve_hours(events, tz, start, end)
-    sums = (_all_pair_sums if semantics == CLASSIC else _corrected_pair_sums)(events, tz, lo, hi)
-    return sums.select(
-        "zone_id", F.col("hour_ts").alias("ts"), "pairs",
-        (F.col("total_micros") / F.col("pairs") / F.lit(float(MICROS_PER_SECOND))).alias("avg_dwell_seconds"),
-    )
+    return _mean_dwell(events, zoned(events).select("zone_id"), tz, semantics, lo, hi)
 
 
 # ---------------------------------------------------------------------------
@@ -407,19 +432,19 @@ def hourly_metrics(
     _check_semantics(semantics)
     lo, hi = resolve_hours(events, tz, start, end)
     spine = _spine_with_opening(events, zones.select("zone_id"), lo, hi, tz)
-    stats = _instant_stats(events, tz).drop("opening")
-    dwell = hourly_dwell(events, tz, semantics, start, end).select(
+    in_range = events.where((F.col("ts") >= lo) & (F.col("ts") < hi + _one_hour()))
+    stats = _changes_within_hours(in_range, tz)
+    dwell = _mean_dwell(events, zones.select("zone_id"), tz, semantics, lo, hi).select(
         "zone_id", F.col("ts").alias("hour_ts"), "avg_dwell_seconds"
     )
     joined = spine.join(stats, ["zone_id", "hour_ts"], "left").join(dwell, ["zone_id", "hour_ts"], "left")
-    has_events = F.col("peak").isNotNull()
+    has_events = F.col("highest_change").isNotNull()
     opening = F.col("opening")
-    area = F.col("area_micros")
+    area = opening * (F.lit(MICROS_PER_HOUR) - F.col("first_offset")) + F.col("change_micros")
+    peak = opening + F.col("highest_change")
     if semantics == CORRECTED:
         area = area + opening * F.col("first_offset")
-        peak = F.greatest(opening, F.col("peak"))
-    else:
-        peak = F.col("peak")
+        peak = F.greatest(opening, peak)
     avg = F.when(has_events, area / F.lit(float(MICROS_PER_HOUR))).otherwise(opening.cast("double"))
     return joined.select(
         F.col("hour_ts").alias("ts"),
@@ -432,6 +457,33 @@ def hourly_metrics(
     )
 
 
+def tenant_hourly_metrics(events: DataFrame, zones: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Hourly metrics summed per tenant, and the peak of the tenant as a whole (store_peak).
+
+    A row counts for the tenant of its zone.  Zones peak at different moments, so store_peak comes from the
+    level of all the tenant's zones together.
+    """
+    lo, hi = hour_bounds(events, tz)
+    end = hi + _one_hour()
+    summed = hourly_metrics(events, zones, tz, CLASSIC, lo, end).join(zones.select("zone_id", "tenant_id"), "zone_id")
+    summed = summed.groupBy("tenant_id", "ts", "hour_local").agg(
+        F.sum("avg_occupancy").alias("avg_occupancy"),
+        F.sum("max_occupancy").alias("summed_peaks"),
+        F.sum("total_entries").alias("total_entries"),
+    )
+    owners = zones.select("zone_id", F.col("tenant_id").alias("owner"))
+    by_tenant = events.select("zone_id", "event", "ts").join(owners, "zone_id").select(F.col("owner").alias("zone_id"), "event", "ts")
+    tenants = owners.select(F.col("owner").alias("zone_id")).distinct()
+    levels = _spine_with_opening(by_tenant, tenants, lo, hi, tz).join(_changes_within_hours(by_tenant, tz), ["zone_id", "hour_ts"], "left")
+    peaks = levels.select(
+        F.col("zone_id").alias("tenant_id"), F.col("hour_ts").alias("ts"),
+        (F.col("opening") + F.coalesce("highest_change", F.lit(0))).alias("store_peak"),
+    )
+    return summed.join(peaks, ["tenant_id", "ts"]).select(
+        "tenant_id", "ts", "hour_local", "avg_occupancy", "summed_peaks", "store_peak", "total_entries"
+    )
+
+
 def minute_stats(events: DataFrame) -> DataFrame:
     """Mean epoch time (seconds) of the events of each tenant, camera, zone
     and UTC minute.  Nulls form their own groups.  The mean offset from the

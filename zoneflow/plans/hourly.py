@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.functions.timeutil import DEFAULT_TZ, MICROS_PER_SECOND, hour_start_utc, ts_lit
+from zoneflow.functions.timeutil import DEFAULT_TZ, MICROS_PER_SECOND, hour_start_utc, previous_hour, ts_lit
 from zoneflow.operators import rollups
 from zoneflow.session import run_folder
 from zoneflow.sources.storage import upsert_partitions
 from zoneflow.sources.tables import Tables
 
+DEFAULT_NOW = "2026-04-18T19:00:00Z"
+
 
 def _events(spark, tables_dir):
     return Tables(spark, tables_dir).zone_events
@@ -253,6 +255,20 @@ def hourly_rollup(
     return write_hourly(spark, path, rows).select(*rollups.HOURLY_COLUMNS)
 
 
+def scheduled_hourly_run(
+    spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hourly_path: str | None = None, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """The job to run every hour: the last complete local hour before `now`, upserted into the hourly table.
+
+    Other hours of the table stay as they are.  Returns the rows of the hour.
+    """
+    hour = spark.range(1).select(previous_hour(now, tz)).first()[0]
+    hour = ts_lit(hour)
+    next_hour = hour + F.expr("INTERVAL 1 HOUR")
+    stored = hourly_rollup(spark, tables_dir, hourly_path, hour, next_hour, tz)
+    return stored.where(F.col("ts") == hour)
+
+
 def middle_id(events: DataFrame, parts: int = 4096) -> float:
     """Median id, found by counting ids in ever narrower ranges, so no task holds all of them."""
     total, low, high = events.agg(F.count("id"), F.min("id"), F.max("id")).first()
