@@ -28,10 +28,16 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(documents, shingle_words=3, most_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """The document with the smallest id of each group of near-duplicates; one without an id only if none has one.
+
+    Rows are told apart by their place in the files they are read from, so repeated ids count as copies or not by
+    their texts.  `documents` must therefore come straight from Parquet files.
+    """
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *place)
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle_words=3, most_bits=3)
+    kept = groups.where("doc_id = component_id").select("doc_id.file_path", "doc_id.row_index")
+    return documents.select("*", *place).join(kept, ["file_path", "row_index"], "left_semi").select(documents.columns)
 
 
 def cut_benchmarks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
