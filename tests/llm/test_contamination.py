@@ -74,3 +74,13 @@ def test_removal_cuts_only_what_is_shared(spark, table):
     texts = {r["doc_id"]: r["text"] for r in rows}
     assert texts == {1: "Before. , after", 3: TEXTS[2][1], 4: "a  here, ", 5: None, 6: "", 8: TEXTS[7][1]}
     assert all(r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in rows)
+
+
+def test_removal_does_not_depend_on_the_number_of_blocks(spark, table, monkeypatch):
+    start = "one two three four five six seven eight nine ten eleven twelve"
+    items = [(k, f"{start} answer{k} is{k} this{k}") for k in range(12)]
+    texts = [(k, f"Before. {text}, after") for k, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for characters in (1 << 20, 100):
+        monkeypatch.setattr(decontaminate, "BLOCK_CHARACTERS", characters)
+        assert {r["text"] for r in remove_contamination(table(texts), benchmark).collect()} == {"Before. , after"}

@@ -123,30 +123,44 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window_word
     """The documents with every benchmark window cut out of their text; texts without words afterwards go.
 
     Documents without a hit stay as they are, null and empty texts too.  All columns are kept; n_chars, if
-    there is one, follows the new text.
+    there is one, follows the new text.  Every window is looked for in the original text, and the words of all
+    hits are cut together, so a benchmark of several blocks gives the same result as one block would.
     """
     context = documents.sparkSession.sparkContext
+    drop = "words to drop"
+    marked = documents.withColumn(drop, F.expr(f"cast(array() as {SPANS})"))
     for number, windows in enumerate(window_blocks(benchmark, window_words)):
         shared = context.broadcast((windows.items, windows.filters))
 
-        def cleaned(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def scanned(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own = Windows(*shared.value)
             for batch in batches:
-                texts = [cut(text, own) for text in batch.column("text").to_pylist()]
-                yield with_texts(batch, [text for text, _ in texts]).filter(pa.array([keep for _, keep in texts], pa.bool_()))
+                at = batch.schema.get_field_index(drop)
+                ranges = [
+                    [*old, *({"first": first, "last": last} for first, last in own.hits(*words_of(text or ""))[0])]
+                    for text, old in zip(batch.column("text").to_pylist(), batch.column(at).to_pylist(), strict=True)
+                ]
+                yield batch.set_column(at, batch.schema.field(at), pa.array(ranges, batch.schema.field(at).type))
 
-        documents = (documents.checkpoint() if number else documents).mapInArrow(cleaned, StructType(documents.schema.fields))
-    return documents
+        marked = (marked.checkpoint() if number else marked).mapInArrow(scanned, StructType(marked.schema.fields))
 
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(drop)
+            texts = [
+                cut(text, merged([(one["first"], one["last"]) for one in ranges]))
+                for text, ranges in zip(batch.column("text").to_pylist(), batch.column(at).to_pylist(), strict=True)
+            ]
+            yield with_texts(batch.remove_column(at), [text for text, _ in texts]).filter(pa.array([keep for _, keep in texts], pa.bool_()))
 
-def cut(text: str | None, windows: Windows) -> tuple[str | None, bool]:
-    """The text without its hit words, and whether it is worth keeping."""
-    if not text:
-        return text, True
-    data, starts, ends = words_of(text)
-    ranges, _ = windows.hits(data, starts, ends)
+    return marked.mapInArrow(cleaned, StructType(documents.schema.fields))
+
+
+def cut(text: str | None, ranges: list[tuple[int, int]]) -> tuple[str | None, bool]:
+    """The text without the words in the ranges, and whether it is worth keeping."""
     if not ranges:
         return text, True
+    _, starts, ends = words_of(text)
     encoded, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
     for first, last in ranges:
         kept.append(encoded[at : starts[first]])
