@@ -35,6 +35,14 @@ def test_matches_comparing_all(spark, monkeypatch):
         assert found(top_inner_products(table, F.col("vec_id") % 20 == 0, 20).collect()) == plain(vectors, 20, 20)
 
 
+def test_copies_of_a_query_hide_no_matches(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_ROWS", 100)
+    vectors = {0: [1000, 0]} | {k: [k % 50, k % 7] for k in range(1, 300)}
+    rows = [*vectors.items(), *[(0, vectors[0])] * 30]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert found(top_inner_products(table, F.col("vec_id") == 0, 20).collect()) == plain(vectors, 300, 20)
+
+
 def test_odd_embeddings(spark):
     rows = [(0, [0.5, -0.26]), (20, [1.0, None]), (40, None), (1, [float("nan"), 0.1]), (2, [float("inf"), 1.0]), (3, [0.1, 0.1]), (4, [0.1, 0.1])]
     numbers = whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))

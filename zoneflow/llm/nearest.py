@@ -80,7 +80,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, count: int = 20) ->
     schema = StructType([*points.schema.fields]).add("cell", "long").add("distance", "double")
     placed = points.mapInPandas(located, schema).checkpoint()
     by_distance = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    closest = placed.select("cell", "distance").withColumn("place", by_distance).where(F.col("place") <= count + 1).toPandas()
+    # copies count once, and one more is kept than asked for, as a query leaves out its own
+    nearby = placed.groupBy("cell", "vec_id").agg(F.min("distance").alias("distance"))
+    closest = nearby.withColumn("place", by_distance).where(F.col("place") <= count + 1).toPandas()
+    places = closest[["vec_id"]].assign(place=np.arange(len(closest)))
     cells = placed.groupBy("cell").agg(F.count("*").alias("rows"), F.max("distance").alias("radius")).orderBy("cell").toPandas()
     cells["blocks"] = 1 + cells["rows"] // BLOCK_ROWS
 
@@ -89,8 +92,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, count: int = 20) ->
             rows = matrix(batch["vector"], pivots.shape[1]).astype(float)
             lengths, centres = np.linalg.norm(rows, axis=1)[:, None], rows @ pivots.T
             sure = centres[:, closest["cell"]] - lengths * closest["distance"].to_numpy()
-            # the query itself may be among the vectors that are sure to reach a score, so one more is asked for
-            floor = np.partition(sure, -count - 1)[:, -count - 1] if sure.shape[1] > count else np.full(len(rows), -np.inf)
+            own = batch[["vec_id"]].assign(row=np.arange(len(batch))).merge(places, on="vec_id")
+            sure[own["row"], own["place"]] = -np.inf
+            floor = np.partition(sure, -count)[:, -count] if sure.shape[1] >= count else np.full(len(rows), -np.inf)
             floor = floor - 1e-6 * (1 + np.abs(floor))  # distances are rounded
             possible = centres[:, cells["cell"]] + lengths * cells["radius"].to_numpy() * (1 + 1e-9)
             for at, cell in enumerate(cells.itertuples()):
