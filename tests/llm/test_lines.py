@@ -5,8 +5,15 @@ import numpy as np
 from zoneflow.llm.lines import remove_repeated_lines, repeated_lines
 
 
+UNSPACED = "\u0e00-\u0fff\u1000-\u10bf\u1780-\u17ff\u3000-\u9fff\uf900-\ufaff\uff00-\uffff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\x00-\x2F\x3A-\x60\x7B-\x7F{UNSPACED}]+")
+
+
 def shingle_set(line):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), line))
+    found = list(WORD.finditer(re.sub("[A-Z]", lambda m: m[0].lower(), line)))
+    words = [one[0] for one in found]
+    if 0 < len(words) < 5 and found[-1].end() - found[0].start() >= 20:
+        return {tuple(words)}
     return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
 
 
@@ -47,6 +54,21 @@ def test_matches_comparing_all_lines_of_stored_documents(odd_documents):
     assert found(odd_documents.where("doc_id < 250")) == plain(texts) != {}
 
 
+def test_lines_without_spaces_and_of_few_long_words(table):
+    lines = [
+        "今天天气很好我们一起去公园散步吧然后回家吃饭",
+        "吾輩は猫である。名前はまだ無い。",
+        "วันนี้อากาศดีมากเราไปเดินเล่นกัน",
+        "mixed 漢字 and𠀀𠀁words",
+        "Donaudampfschifffahrtsgesellschaft",
+        "https://example.org/aaaaaaaaaaaaaaaa",
+        "Достопримечательность города",
+    ]
+    short = ["Очень хорошо", "谢谢", "Contents"]
+    texts = [(1, "\n".join(lines + short)), (2, "\n".join(short + lines)), (3, lines[0] + "。\n" + lines[4] + "en")]
+    assert found(table(texts)) == plain(texts) == {2: list(range(3, 10)), 3: [0]}
+
+
 def test_removal_keeps_first_lines_and_short_ones(table):
     passage = " ".join(f"word{k}" for k in range(60))
     texts = [

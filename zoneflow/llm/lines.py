@@ -1,6 +1,7 @@
 """Removal of lines that repeat an earlier line, exactly or nearly, anywhere in the corpus.
 
-A line is its set of five-word shingles.  Two sets that are similar enough must share one of their few rarest
+A line is its set of five-word shingles, where each character of a script without spaces is a word.  A long line of
+fewer words is one shingle as a whole, so that its exact copies are found.  Two sets that are similar enough must share one of their few rarest
 shingles, so only lines that do are compared: an exact set-similarity join with prefix, length and position
 filters.  Equal sets are joined before, so the number of copies of a line doesn't matter.
 """
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from zoneflow.llm.decontaminate import with_texts
 from zoneflow.llm.grams import mix
 from zoneflow.llm.runs import run_bounds, whole_runs
-from zoneflow.llm.words import ALPHANUMERIC, LOWER, WordHasher, word_spans
+from zoneflow.llm.words import ALPHANUMERIC, LOWER, WordHasher, split_unspaced, word_spans
 
 #: Bits of a shingle's hash; the rest of a 64-bit value has room for the number of its line.
 HASH_BITS = 44
@@ -28,6 +29,8 @@ HASH_BITS = 44
 CHUNK = 1 << 20
 #: Counters of the table that tells common shingles from rare ones, and bits of the filter on suspect lines.
 COUNTERS, FILTER = 1 << 16, 1 << 24
+#: Characters from which on a line of few words counts; shorter ones, such as headings, may repeat.
+LONG_LINE = 20
 #: Pairs of lines that are compared together.
 PAIRS = 20_000
 
@@ -56,21 +59,41 @@ def distinct_shingles(line: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarra
     return line[new], shingles[new]
 
 
+def whole_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, line: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of up to `most` words that are long in characters, and one hash for each."""
+    begins, stops = run_bounds(line)
+    some = (stops - begins <= most) & (ends[stops - 1] - starts[begins] >= LONG_LINE)
+    begins, stops = begins[some], stops[some]
+    # bytes that begin a character
+    long = [np.count_nonzero(data[first:last] & 0xC0 != 0x80) >= LONG_LINE for first, last in zip(starts[begins], ends[stops - 1], strict=True)]
+    begins, stops = begins[long], stops[long]
+    hashes = np.zeros(len(begins), np.uint64)
+    for k in range(most):
+        own = begins + k < stops
+        hashes[own] = mix(hashes[own] + words[begins[own] + k])
+    return line[begins], hashes
+
+
 def line_sets(texts: list[str], shingle_words: int, hasher: WordHasher, wanted: np.ndarray | None = None, as_sets: bool = True) -> LineSets:
     """Shingle sets of all lines; words are runs of letters, digits and characters beyond ASCII, in lower case.
 
+    Characters of scripts without spaces are words of their own, and a long line of too few words is one shingle.
     `wanted` tells by signature, modulo its length, which lines to return.  Without `as_sets` shingles stay in
     the order of the text, repeats included, which is enough to count them.
     """
     encoded = [text.encode("utf-8", "surrogatepass") for text in texts]
     data = LOWER[np.frombuffer(b"\n".join(encoded), np.uint8)]
-    starts, ends = word_spans(data, ALPHANUMERIC)
+    starts, ends = split_unspaced(data, *word_spans(data, ALPHANUMERIC))
     breaks = data == ord("\n")
     line = np.cumsum(breaks, dtype=np.int32)[starts].astype(np.int64) if len(starts) else starts
-    shingles = hasher.runs(hasher.words(data, starts, ends), shingle_words) >> np.uint64(64 - HASH_BITS)
+    words = hasher.words(data, starts, ends)
+    shingles = hasher.runs(words, shingle_words)
     first, last = line[: len(shingles)], line[shingle_words - 1 :]
     whole = first == last
     first, shingles = first[whole], shingles[whole]
+    short, hashes = whole_lines(data, starts, ends, words, line, shingle_words - 1)
+    places = np.searchsorted(first, short)
+    first, shingles = np.insert(first, places, short), np.insert(shingles, places, hashes) >> np.uint64(64 - HASH_BITS)
     begins, stops = run_bounds(first)
     signatures = np.add.reduceat(mix(shingles), begins).view(np.int64) if len(begins) else begins
     if wanted is not None:
@@ -138,8 +161,9 @@ def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: flo
     """doc_id and lines: the numbers (from 0) of a document's lines that repeat an earlier line.
 
     Earlier means in a document with a smaller doc_id, or before in the same one.  A line repeats another if
-    the Jaccard similarity of their sets of `shingle_words`-word shingles is at least `similarity`; lines of
-    fewer words repeat nothing.  Documents without such lines are left out, as are rows with a null id or text.
+    the Jaccard similarity of their sets of `shingle_words`-word shingles is at least `similarity`.  Each
+    character of a script without spaces counts as a word.  Lines of fewer words repeat only lines of the same
+    words, and those of under 20 characters nothing.  Documents without such lines are left out, as are rows with a null id or text.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")

@@ -34,6 +34,22 @@ def word_spans(data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     return edges[::2], edges[1::2]
 
 
+#: First two bytes of characters whose scripts put no spaces between words: Thai to Tibetan, Myanmar, Khmer, and Chinese and Japanese.
+UNSPACED = np.zeros(1 << 16, bool)
+for low, high in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBF), (0xF0A0, 0xF0BF)):
+    UNSPACED[low : high + 1] = True
+
+
+def split_unspaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same words, but with every character of scripts without spaces as a word of its own."""
+    at = np.flatnonzero(data >= 0xE0)
+    at = at[UNSPACED[data[at].astype(np.int64) << 8 | data[at + 1]]] if len(at) else at
+    if not len(at):
+        return starts, ends
+    cuts = np.union1d(at, at + np.where(data[at] >= 0xF0, 4, 3))
+    return np.union1d(starts, np.setdiff1d(cuts, ends, assume_unique=True)), np.union1d(ends, np.setdiff1d(cuts, starts, assume_unique=True))
+
+
 class WordHasher:
     """Hashes words, and runs of consecutive words, of one text after another."""
 
