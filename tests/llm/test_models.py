@@ -1,7 +1,8 @@
 import numpy as np
 
+from zoneflow.llm.grams import CharGrams
 from zoneflow.llm.language import fit_languages, identify_languages
-from zoneflow.llm.toxicity import fit_toxicity, score_toxicity
+from zoneflow.llm.toxicity import GRAMS, fit_toxicity, score_toxicity, train
 from zoneflow.sources.tables import read_table
 
 
@@ -31,3 +32,19 @@ def test_toxicity_knows_misspelt_words(table):
     scores = {r["doc_id"]: r["toxicity"] for r in score_toxicity(table(new), model).collect()}
     assert scores[0] > 0.5 > 0.3 > scores[1] and scores[2] == scores[3]
     assert score_toxicity(table(new), fit_toxicity(table([]), labels)).where("toxicity >= 0.3").count() == 0
+
+
+def test_toxicity_knows_words_that_few_texts_hold():
+    # insults and texts are made up for the test
+    chance = np.random.default_rng(6)
+    words = ["".join(chance.choice(list("abdegilmnorstu"), 6)) for _ in range(300)]
+    insults = ["".join(chance.choice(list("cfhjkpqvwxyz"), 8)) for _ in range(15)]
+
+    def text(extra):
+        return " ".join([*chance.choice(words, 40), *extra])
+
+    toxic = [int(k % 10 == 0) for k in range(1500)]
+    model = train([text([insults[k // 10 % 15]] if rude else []) for k, rude in enumerate(toxic)], toxic)
+    grams = CharGrams(**GRAMS)
+    assert min(model.score(grams.of(text([insult]))) for insult in insults) > 0.3
+    assert np.mean([model.score(grams.of(text([]))) < 0.3 for _ in range(200)]) > 0.95

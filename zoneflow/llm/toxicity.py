@@ -25,8 +25,10 @@ DIMENSIONS = 8
 #: Training steps to aim at, and the fewest and most passes over the texts to get there.
 STEPS, PASSES = 20_000, (5, 20)
 RATE, EMBEDDING_RATE = 0.1, 100.0
-#: An n-gram takes part if this share of the training texts holds it; rarer ones would be learnt by heart.
-LEAST_SHARE = 0.01
+#: An n-gram takes part if this many training texts hold it, however many there are, so that rare insults count.
+LEAST_TEXTS = 3
+#: Part of an embedding that is lost at each of its steps, so that single texts aren't learnt by heart.
+DECAY = 1e-4
 #: Texts of each class assumed before any is seen, so that a model without examples calls nothing toxic.
 ASSUMED = (1.0, 0.05)
 
@@ -57,7 +59,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
     grams = CharGrams(**GRAMS)
     bags = [np.unique(grams.of(text), return_counts=True) for text in texts]
     holders = np.bincount(np.concatenate([np.zeros(0, np.int64), *(bag[0] for bag in bags)]), minlength=grams.buckets)
-    known = holders >= max(1, LEAST_SHARE * len(texts))
+    known = holders >= LEAST_TEXTS
     weight = np.where(known, np.log((1 + len(texts)) / np.maximum(holders, 1)), 0).astype(np.float32)
     shares = []
     for found, counts in bags:
@@ -82,7 +84,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
             moved_bias += error**2
             output -= RATE * step / np.sqrt(moved_output)
             bias -= RATE / 10 * error / np.sqrt(moved_bias)
-            embeddings[found] -= EMBEDDING_RATE * share * back
+            embeddings[found] = (1 - DECAY) * embeddings[found] - EMBEDDING_RATE * share * back
     return ToxicityModel(weight, embeddings @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
 
 
