@@ -12,13 +12,20 @@ from zoneflow.llm.lines import remove_repeated_lines
 from zoneflow.llm.nearest import top_inner_products, whole_numbers
 from zoneflow.llm.packing import pack_documents
 from zoneflow.llm.pages import extract_main_text
+from zoneflow.llm.resampling import resample
 from zoneflow.llm.secret_scan import find_secrets
 from zoneflow.llm.simhash import near_duplicates
+from zoneflow.llm.token_counts import count_tokens
 from zoneflow.llm.toxicity import fit_toxicity, score_toxicity
+from zoneflow.llm.whitening import whiten
 from zoneflow.sources.tables import read_table
 
 #: Chance from which on a text counts as toxic.
 TOXIC_FROM = 0.3
+#: Tokens that fit a model's context.
+CONTEXT_TOKENS = 4096
+#: Added to whole-numbered embeddings before whitening.
+EMBEDDING_OFFSET = 1_000_000
 BASE_SECRETS = ("assign", "access", "hex")
 
 
@@ -107,3 +114,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without lines that repeat an earlier line of the corpus."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 4096 tokens."""
+    return count_tokens(read_table(spark, tables_dir, "documents")).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark items."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding."""
+    numbers = whole_numbers(read_table(spark, tables_dir, "embeddings"))
+    return whiten(numbers.withColumn("vector", F.transform("vector", lambda x: x + EMBEDDING_OFFSET)), components=32)
