@@ -4,9 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from zoneflow.operators import carried
 from zoneflow.operators.live import zone_snapshot
+from zoneflow.operators.rollups import hourly_metrics
 from zoneflow.plans import alerts, hourly, insights, reports
 from zoneflow.session import run_folder
+from zoneflow.sources.storage import hour_partition
 from zoneflow.sources.tables import Tables
 
 
@@ -36,6 +39,39 @@ def test_hourly_run_replaces_its_hour_only(spark, small):
     assert rows(spark.read.parquet(path).drop("day").select(whole.columns)) == rows(whole.where(F.col("ts").isin(hours)))
 
 
+def test_hourly_run_extends_the_stored_sums(spark, small):
+    tables, folder = Tables(spark, small), run_folder(spark, "test")
+    log, paths = f"{folder}/log", {"hourly_path": f"{folder}/hourly", "sums_path": f"{folder}/sums", "log_path": f"{folder}/log"}
+    events = tables.zone_events.withColumn("hour", hour_partition("ts"))
+    middle = events.select(F.median("id")).first()[0]
+    whole = {True: hourly_metrics(events.where(F.col("id") <= middle), tables.zones).checkpoint(), False: hourly_metrics(events, tables.zones).checkpoint()}
+    hours = [r[0].replace(tzinfo=dt.timezone.utc) for r in whole[True].select("ts").distinct().orderBy("ts").collect()]
+    # the second half arrives between the runs; the last run goes back to an earlier hour
+    for hour, early in ((hours[300], True), (hours[301], True), (hours[303], False), (hours[200], False)):
+        if hour == hours[300] or hour == hours[303]:
+            events.where((F.col("id") <= middle) == early).write.mode("append").partitionBy("hour").parquet(log)
+        found = hourly.scheduled_hourly_run(spark, small, hour + dt.timedelta(minutes=61), **paths)
+        assert rows(found) == rows(whole[early].where(F.col("ts") == hour))
+        assert spark.read.parquet(f"{folder}/sums").groupBy("zone_id", "track_id").count().where("count > 1").count() == 0
+
+
+def test_hourly_run_opens_only_its_hour_and_new_events(spark, small, monkeypatch):
+    folder = run_folder(spark, "test")
+    events = Tables(spark, small).zone_events.withColumn("hour", hour_partition("ts")).repartition(1)
+    events.write.partitionBy("hour").parquet(f"{folder}/log")
+    first, second = dt.datetime(2026, 4, 18, 18, 30, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 18, 19, 30, tzinfo=dt.timezone.utc)
+    log = spark.read.parquet(f"{folder}/log")
+    carried.sums_of_hour(spark, log, first.replace(minute=0), f"{folder}/sums")
+    scanned = []
+    monkeypatch.setattr(carried, "sums_around", lambda part, hour, plain=carried.sums_around: scanned.append(part) or plain(part, hour))
+    carried.sums_of_hour(spark, log, second.replace(minute=0), f"{folder}/sums")
+    new, between, _ = scanned
+    assert new.count() == 0
+    plan = between._jdf.queryExecution().executedPlan().toString()
+    assert "2026-04-18-18" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert {r[0] for r in between.select("hour").distinct().collect()} <= {"2026-04-18-18", "2026-04-18-19"}
+
+
 def test_weekly_run_writes_the_week_that_is_due(spark, small):
     path = f"{run_folder(spark, 'test')}/hourly"
     hourly.hourly_rollup(spark, small, path)

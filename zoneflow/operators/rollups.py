@@ -116,13 +116,18 @@ def opening_occupancy(events: DataFrame, zones: DataFrame, tz: str = DEFAULT_TZ,
     )
 
 
-def _spine_with_opening(events: DataFrame, zone_keys: DataFrame, lo: Column, hi: Column, tz: str) -> DataFrame:
+def _spine_with_opening(
+    events: DataFrame, zone_keys: DataFrame, lo: Column, hi: Column, tz: str, outside: DataFrame | None = None
+) -> DataFrame:
     """zone x hour spine over [lo, hi] with net, entries and opening level.
 
     History before lo is folded into one seed row per zone so that the window
-    runs over the range only.
+    runs over the range only.  `outside`: see hourly_metrics.
     """
     net = hourly_net(events, tz)
+    if outside is not None:
+        net = net.unionByName(outside.select("zone_id", "hour_ts", "net", F.lit(0).cast("long").alias("entries")))
+        net = net.groupBy("zone_id", "hour_ts").agg(F.sum("net").alias("net"), F.sum("entries").alias("entries"))
     seed = (
         net.where(F.col("hour_ts") < lo)
         .groupBy("zone_id")
@@ -286,7 +291,9 @@ def _contrib(hour, pairs, total, diff_pairs, diff_total) -> Column:
     )
 
 
-def _all_pair_sums(events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
+def _all_pair_sums(
+    events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column, hi: Column, outside: DataFrame | None = None
+) -> DataFrame:
     """Pairs and summed clipped length per (zone, hour), classic rule.
 
     Per (zone, track, hour): e_n enters and x_n exits in the hour, with their
@@ -298,6 +305,7 @@ def _all_pair_sums(events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column,
     n_e * (later exits) full-hour pairs, added as a difference-array step.
     Sums are doubles: exact for integer totals below 2^53 microseconds.
     Enters after the range and exits before it are in no pair of its hours.
+    Offsets of other hours never count, so `outside` (see hourly_metrics) has none.
     """
     in_pairs = (is_enter() & (F.col("ts") < hi + _one_hour())) | (is_exit() & (F.col("ts") >= lo))
     rows = zoned(events).where(F.col("track_id").isNotNull() & in_pairs)
@@ -309,6 +317,14 @@ def _all_pair_sums(events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column,
         F.count_if(is_exit()).alias("x_n"),
         F.coalesce(F.sum(F.when(is_exit(), off)), F.lit(0)).cast("double").alias("x_off"),
     )
+    if outside is not None:
+        none = F.lit(0.0)
+        per = per.unionByName(
+            outside.where(F.col("track_id").isNotNull()).select(
+                "zone_id", "track_id", "hour_ts", F.col("enters").alias("e_n"), none.alias("e_off"), F.col("exits").alias("x_n"), none.alias("x_off")
+            )
+        )
+        per = per.groupBy("zone_id", "track_id", "hour_ts").agg(*(F.sum(c).alias(c) for c in ("e_n", "e_off", "x_n", "x_off")))
     track = Window.partitionBy("zone_id", "track_id")
     w = track.orderBy("hour_ts")
     per = per.select(
@@ -351,7 +367,9 @@ def visits(events: DataFrame) -> DataFrame:
     )
 
 
-def _corrected_pair_sums(events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column, hi: Column) -> DataFrame:
+def _corrected_pair_sums(
+    events: DataFrame, zone_keys: DataFrame, tz: str, lo: Column, hi: Column, outside: DataFrame | None = None
+) -> DataFrame:
     """Visit count and summed clipped length per (zone, hour), corrected rule.
 
     A visit gives its partial first and last hours exactly; the full hours
@@ -380,9 +398,11 @@ def _corrected_pair_sums(events: DataFrame, zone_keys: DataFrame, tz: str, lo: C
     return _realise(contrib, zone_keys, lo, hi)
 
 
-def _mean_dwell(events: DataFrame, zone_keys: DataFrame, tz: str, semantics: str, lo: Column, hi: Column) -> DataFrame:
+def _mean_dwell(
+    events: DataFrame, zone_keys: DataFrame, tz: str, semantics: str, lo: Column, hi: Column, outside: DataFrame | None = None
+) -> DataFrame:
     """Mean clipped dwell of the given zones in the hours from lo to hi."""
-    sums = (_all_pair_sums if semantics == CLASSIC else _corrected_pair_sums)(events, zone_keys, tz, lo, hi)
+    sums = (_all_pair_sums if semantics == CLASSIC else _corrected_pair_sums)(events, zone_keys, tz, lo, hi, outside)
     return sums.select(
         "zone_id", F.col("hour_ts").alias("ts"), "pairs",
         (F.col("total_micros") / F.col("pairs") / F.lit(float(MICROS_PER_SECOND))).alias("avg_dwell_seconds"),
@@ -418,6 +438,7 @@ def hourly_metrics(
     semantics: str = CLASSIC,
     start=None,
     end=None,
+    outside: DataFrame | None = None,
 ) -> DataFrame:
     """One row per configured zone and local hour.
 
@@ -428,13 +449,19 @@ def hourly_metrics(
     until the first event, the peak includes it, dwell pairs only
     consecutive enter/exit rows.  Hours without events report the opening
     level for both mean and peak; dwell and entries fall back to 0.
+
+    `outside` stands in for events of other hours that `events` leaves out:
+    zone_id, track_id, hour_ts and the net change, enters and exits of each.
+    Only the classic rules can do with such sums.
     """
     _check_semantics(semantics)
+    if outside is not None and semantics != CLASSIC:
+        raise ValueError("the corrected rules need the events of all hours")
     lo, hi = resolve_hours(events, tz, start, end)
-    spine = _spine_with_opening(events, zones.select("zone_id"), lo, hi, tz)
+    spine = _spine_with_opening(events, zones.select("zone_id"), lo, hi, tz, outside)
     in_range = events.where((F.col("ts") >= lo) & (F.col("ts") < hi + _one_hour()))
     stats = _changes_within_hours(in_range, tz)
-    dwell = _mean_dwell(events, zones.select("zone_id"), tz, semantics, lo, hi).select(
+    dwell = _mean_dwell(events, zones.select("zone_id"), tz, semantics, lo, hi, outside).select(
         "zone_id", F.col("ts").alias("hour_ts"), "avg_dwell_seconds"
     )
     joined = spine.join(stats, ["zone_id", "hour_ts"], "left").join(dwell, ["zone_id", "hour_ts"], "left")

@@ -3,13 +3,16 @@ for every zone and local hour, and the idempotent upsert of the hourly table."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.timeutil import DEFAULT_TZ, MICROS_PER_SECOND, hour_start_utc, previous_hour, ts_lit
 from zoneflow.operators import rollups
+from zoneflow.operators.carried import EPOCH, HOUR, as_hours, sums_of_hour
 from zoneflow.session import run_folder
-from zoneflow.sources.storage import upsert_partitions
+from zoneflow.sources.storage import events_between, upsert_partitions
 from zoneflow.sources.tables import Tables
 
 DEFAULT_NOW = "2026-04-18T19:00:00Z"
@@ -256,17 +259,30 @@ def hourly_rollup(
 
 
 def scheduled_hourly_run(
-    spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hourly_path: str | None = None, tz: str = DEFAULT_TZ
+    spark: SparkSession,
+    tables_dir: str,
+    now=DEFAULT_NOW,
+    hourly_path: str | None = None,
+    tz: str = DEFAULT_TZ,
+    sums_path: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
     """The job to run every hour: the last complete local hour before `now`, upserted into the hourly table.
 
     Other hours of the table stay as they are.  Returns the rows of the hour.
+
+    With a lasting `sums_path`, a run reads only the events of its hour and those that arrived since the last run,
+    however long the log is.  `log_path` names a log stored by hour, as the ingest stream writes it, to read instead
+    of the zone_events table, so that files of other hours aren't even opened.
     """
-    hour = spark.range(1).select(previous_hour(now, tz)).first()[0]
-    hour = ts_lit(hour)
-    next_hour = hour + F.expr("INTERVAL 1 HOUR")
-    stored = hourly_rollup(spark, tables_dir, hourly_path, hour, next_hour, tz)
-    return stored.where(F.col("ts") == hour)
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, "hourly_metrics")
+    events = spark.read.parquet(log_path) if log_path else t.zone_events
+    hour = EPOCH + timedelta(microseconds=spark.range(1).select(F.unix_micros(previous_hour(now, tz))).first()[0])
+    others = as_hours(sums_of_hour(spark, events, hour, sums_path or f"{folder}/sums"), hour - HOUR, hour + HOUR)
+    rows = rollups.hourly_metrics(events_between(events, hour, hour + HOUR), t.zones, tz, rollups.CLASSIC, hour, hour + HOUR, others)
+    stored = write_hourly(spark, hourly_path or f"{folder}/hourly_metrics", rows)
+    return stored.where(F.col("ts") == ts_lit(hour)).select(*rollups.HOURLY_COLUMNS)
 
 
 def middle_id(events: DataFrame, parts: int = 4096) -> float:
