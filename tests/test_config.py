@@ -1,11 +1,13 @@
 """Config sync against a plain-Python replay of the snapshots."""
 
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from zoneflow.plans import config as jobs
+from zoneflow.sources.config import snapshot_status, with_settings_then, zone_config_history
 from zoneflow.sources.tables import table_path
 
 ABSENT = object()
@@ -116,3 +118,39 @@ def test_flatten_counts_entries(spark, odd):
         per_snapshot.setdefault(z.snapshot_id, []).append(z.ordinal)
     for ords in per_snapshot.values():
         assert sorted(ords) == list(range(1, len(ords) + 1))
+
+
+def made_snapshots(spark, bodies):
+    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [(number, start + dt.timedelta(hours=hour), body) for number, (hour, body) in enumerate(bodies)]
+    return spark.createDataFrame(rows, "snapshot_id long, synced_at timestamp, body string")
+
+
+def zone_body(**settings):
+    return json.dumps({"tenants": [{"id": 1, "name": "shop", "cameras": [{"id": 2, "name": "door", "zones": [{"id": 3, **settings}]}]}]})
+
+
+def test_text_after_the_json_value_is_refused(spark):
+    good = zone_body(name="a")
+    snapshots = made_snapshots(spark, [(0, good), (1, good + " trailing"), (2, good + "{}"), (3, f" {good}\n"), (4, good + "]")])
+    assert [r["reason"] for r in snapshot_status(snapshots).orderBy("snapshot_id").collect()] == [None, "invalid_json", "invalid_json", None, "invalid_json"]
+
+
+def test_history_judges_events_by_the_settings_then(spark):
+    bodies = [(0, zone_body(name="a")), (1, zone_body(name="a")), (2, zone_body(name="b")), (2, zone_body(name="B", polygon=[[0, 0], [1, 2]])), (3, "{"), (4, zone_body())]
+    history = zone_config_history(made_snapshots(spark, bodies)).checkpoint()
+    found = [(r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour, r["name"], r["ghost_timeout_minutes"]) for r in history.orderBy("valid_from").collect()]
+    first = made_snapshots(spark, bodies).first()["synced_at"].hour
+    assert [(one - first, two and two - first, *rest) for one, two, *rest in found] == [(0, 2, "a", 60), (2, 4, "B", 60), (4, None, None, 60)]
+    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame([(k, 3, start + dt.timedelta(hours=k - 0.5)) for k in range(6)] + [(9, 4, start)], "id long, zone_id long, ts timestamp")
+    names = {r["id"]: r["settings"] and r["settings"]["name"] for r in with_settings_then(events, history).collect()}
+    assert names == {0: None, 1: "a", 2: "a", 3: "B", 4: "B", 5: None, 9: None}
+
+
+def test_last_versions_are_the_synced_zones(spark, odd):
+    history = jobs.zone_config_history(spark, odd).checkpoint()
+    last = history.where("valid_to is null").drop("valid_from", "valid_to")
+    synced = jobs.upsert_zones(spark, odd).join(last.select("zone_id"), "zone_id", "left_semi").select(last.columns)
+    assert last.count() == history.select("zone_id").distinct().count() > 0
+    assert sorted(map(str, last.collect())) == sorted(map(str, synced.collect()))

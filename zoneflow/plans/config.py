@@ -38,6 +38,11 @@ def upsert_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cfg.upsert_zones(t.zones, t.config_snapshots)
 
 
+def zone_config_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which settings each zone had when, over all valid snapshots."""
+    return cfg.zone_config_history(Tables(spark, tables_dir).config_snapshots)
+
+
 def replace_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threshold rules after syncing every valid snapshot."""
     t = Tables(spark, tables_dir)

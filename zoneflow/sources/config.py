@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zoneflow.sources.messages import is_json
+
 # Loader defaults for keys that are absent.
 DEFAULT_FPS = 30
 DEFAULT_GHOST_TIMEOUT_MINUTES = 60
+ZONE_SETTINGS = ["tenant_id", "camera_id", "name", "metrics", "polygon", "ghost_timeout_minutes"]
 
 THRESHOLD_SCHEMA = T.StructType(
     [
@@ -73,7 +76,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """snapshot_id, synced_at, parsed (bool) and body (struct) of each snapshot."""
     return snapshots.select(
         "snapshot_id", "synced_at",
-        F.try_parse_json("body").isNotNull().alias("parsed"),
+        is_json(F.col("body")).alias("parsed"),
         F.from_json("body", BODY_SCHEMA).alias("body"),
     )
 
@@ -211,9 +214,31 @@ def upsert_zones(zones: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Zones after every valid snapshot: overwritten by id (null included),
     creation time kept, zones left out unchanged."""
     z = zone_entries(parse_snapshots(valid_snapshots(snapshots)))
-    values = ["tenant_id", "camera_id", "name", "metrics", "polygon", "ghost_timeout_minutes"]
-    latest = _latest_per_id(z, "zone_id", values, _ORDER + ["z_pos"])
-    return _upsert(zones, latest, "zone_id", values, keep_created=True)
+    latest = _latest_per_id(z, "zone_id", ZONE_SETTINGS, _ORDER + ["z_pos"])
+    return _upsert(zones, latest, "zone_id", ZONE_SETTINGS, keep_created=True)
+
+
+def zone_config_history(snapshots: DataFrame) -> DataFrame:
+    """Every version of every zone's settings, from valid_from until before valid_to (null: still in force).
+
+    A version begins where the last entry of a moment differs from the zone's settings before.
+    """
+    entries = zone_entries(parse_snapshots(valid_snapshots(snapshots)))
+    order = F.struct("snapshot_id", "t_pos", "c_pos", "z_pos")
+    moments = entries.groupBy("zone_id", "synced_at").agg(F.max_by(F.struct(*ZONE_SETTINGS), order).alias("settings"))
+    in_time = Window.partitionBy("zone_id").orderBy("synced_at")
+    before = F.lag("settings").over(in_time)
+    versions = moments.withColumn("same", before.isNotNull() & before.eqNullSafe(F.col("settings"))).where("not same")
+    valid_to = F.lead("synced_at").over(in_time)
+    return versions.select("zone_id", F.col("synced_at").alias("valid_from"), valid_to.alias("valid_to"), "settings.*")
+
+
+def with_settings_then(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Events with `settings`, what zone_config_history has for their zone at their time; null if it has nothing yet."""
+    versions = history.select(F.col("zone_id").alias("zone"), "valid_from", "valid_to", F.struct(*ZONE_SETTINGS).alias("settings"))
+    began = (F.col("zone") == F.col("zone_id")) & (F.col("ts") >= F.col("valid_from"))
+    in_force = began & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
+    return events.join(versions, in_force, "left").drop("zone", "valid_from", "valid_to")
 
 
 def replace_thresholds(thresholds: DataFrame, snapshots: DataFrame) -> DataFrame:
