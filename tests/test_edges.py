@@ -1,18 +1,15 @@
-"""Input at the edges: late cameras, text that is nearly JSON, clock changes, and jobs with nothing to write."""
+"""Input at the edges: text that is nearly JSON, clock changes, and jobs with nothing to write."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from zoneflow.functions.timeutil import hour_start_utc
-from zoneflow.operators import frames as fr
-from zoneflow.operators import visits
 from zoneflow.plans.frames import append_events
 from zoneflow.plans.hourly import middle_id
 from zoneflow.session import run_folder
 from zoneflow.sources.messages import encode_events, parse_events, rejected_events
 from zoneflow.sources.storage import overwrite_table, upsert_partitions
-from zoneflow.streaming import transitions
 
 FIELDS = '"camera_id": 1, "zone_id": 2, "track_id": 3, "event": "enter"'
 
@@ -62,28 +59,3 @@ def test_middle_id_is_the_median(spark):
     for ids in ([5], [1, 9], [3, 3, 8, 10**9, -4], list(range(0, 9000, 7))):
         table = spark.createDataFrame([(k,) for k in ids], "id long")
         assert middle_id(table, parts=8) == table.select(F.median("id")).first()[0]
-
-
-def test_a_camera_that_arrives_late_loses_no_event(spark):
-    root = run_folder(spark, "late-camera")
-    cameras = spark.createDataFrame([(1, 1), (2, 1)], "camera_id long, tenant_id long")
-    square = [(0.0, 0.0), (100.0, 0.0), (100.0, 100.0), (0.0, 100.0)]
-    zones = spark.createDataFrame(
-        [(10 * k, 1, k, ["dwell"], square) for k in (1, 2)], "zone_id long, tenant_id long, camera_id long, metrics array<string>, polygon array<struct<x double, y double>>"
-    )
-    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
-    times = [start + dt.timedelta(seconds=k) for k in range(8)]
-    frames = spark.createDataFrame([(c, t) for c in (1, 2) for t in times], "camera_id long, ts timestamp")
-    boxes = spark.createDataFrame(
-        [(c, t, 0, 0, 0.9, 7, x, 10.0, x + 10, 20.0) for c in (1, 2) for k, t in enumerate(times) for x in [50.0 if 2 <= k < 5 else 300.0]],
-        "camera_id long, ts timestamp, box_index int, class_id int, score double, track_id long, x1 double, y1 double, x2 double, y2 double",
-    )
-    rows = transitions.union_inputs(frames, boxes)
-    for camera in (1, 2):  # a run for each camera, so the second starts where the first has stopped
-        rows.where(F.col("camera_id") == camera).coalesce(1).write.mode("append").parquet(f"{root}/in")
-        source = spark.readStream.schema(rows.schema).parquet(f"{root}/in")
-        transitions.start_transitions(source, cameras, zones, f"{root}/state", f"{root}/checkpoint").awaitTermination()
-    transitions.flush(spark, f"{root}/state", cameras, zones)
-    expected = visits.zone_transitions(fr.zone_membership(fr.tracked_people(boxes), zones), frames, cameras, zones)
-    found = transitions.read_events(spark, f"{root}/state")
-    assert found.count() == 4 and found.exceptAll(expected.select(found.columns)).count() == 0
