@@ -79,13 +79,13 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return whole
 
 
-def window_blocks(benchmark: DataFrame, length: int) -> Iterator[Windows]:
-    """Windows of the whole benchmark, in as many blocks as keep each below the broadcast limit."""
+def window_blocks(benchmark: DataFrame, length: int) -> Iterator[tuple[Windows, bool]]:
+    """Windows of the whole benchmark, in as many blocks as keep each below the broadcast limit, and whether each is the last."""
     texts = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + characters // BLOCK_CHARACTERS
     for block in range(blocks):
-        yield Windows.of(texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas(), length)
+        yield Windows.of(texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas(), length), block == blocks - 1
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -99,7 +99,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     rows = documents.select(
         "doc_id", "text", F.expr(f"cast(array() as {SPANS})").alias("hit_ranges"), F.expr("cast(array() as array<string>)").alias("item_ids")
     ).withColumn("n_words", F.lit(0).cast("long"))
-    for number, windows in enumerate(window_blocks(benchmark, window_words)):
+    for number, (windows, _) in enumerate(window_blocks(benchmark, window_words)):
         shared = context.broadcast((windows.items, windows.filters))
 
         def scanned(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -128,32 +128,28 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window_word
     """
     context = documents.sparkSession.sparkContext
     drop = "words to drop"
-    marked = documents.withColumn(drop, F.expr(f"cast(array() as {SPANS})"))
-    for number, windows in enumerate(window_blocks(benchmark, window_words)):
+    rows = documents.withColumn(drop, F.expr(f"cast(array() as {SPANS})"))
+    for number, (windows, is_last) in enumerate(window_blocks(benchmark, window_words)):
         shared = context.broadcast((windows.items, windows.filters))
 
-        def scanned(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        # the last pass also cuts, as a second function would hold as much memory again
+        def scanned(batches: Iterator[pa.RecordBatch], shared=shared, is_last=is_last) -> Iterator[pa.RecordBatch]:
             own = Windows(*shared.value)
             for batch in batches:
                 at = batch.schema.get_field_index(drop)
-                ranges = [
-                    [*old, *({"first": first, "last": last} for first, last in own.hits(*words_of(text or ""))[0])]
-                    for text, old in zip(batch.column("text").to_pylist(), batch.column(at).to_pylist(), strict=True)
-                ]
-                yield batch.set_column(at, batch.schema.field(at), pa.array(ranges, batch.schema.field(at).type))
-
-        marked = (marked.checkpoint() if number else marked).mapInArrow(scanned, StructType(marked.schema.fields))
-
-    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index(drop)
-            texts = [
-                cut(text, merged([(one["first"], one["last"]) for one in ranges]))
-                for text, ranges in zip(batch.column("text").to_pylist(), batch.column(at).to_pylist(), strict=True)
-            ]
-            yield with_texts(batch.remove_column(at), [text for text, _ in texts]).filter(pa.array([keep for _, keep in texts], pa.bool_()))
-
-    return marked.mapInArrow(cleaned, StructType(documents.schema.fields))
+                texts = batch.column("text").to_pylist()
+                hits = (own.hits(*words_of(text or ""))[0] for text in texts)
+                ranges = [merged([*new, *map(tuple, map(dict.values, old))]) for new, old in zip(hits, batch.column(at).to_pylist(), strict=True)]
+                if is_last:
+                    results = [cut(text, own_ranges) for text, own_ranges in zip(texts, ranges, strict=True)]
+                    worth_keeping = pa.array([keep for _, keep in results], pa.bool_())
+                    yield with_texts(batch.remove_column(at), [text for text, _ in results]).filter(worth_keeping)
+                else:
+                    spans = [[{"first": first, "last": last} for first, last in own_ranges] for own_ranges in ranges]
+                    yield batch.set_column(at, batch.schema.field(at), pa.array(spans, batch.schema.field(at).type))
+
+        rows = (rows.checkpoint() if number else rows).mapInArrow(scanned, StructType((documents if is_last else rows).schema.fields))
+    return rows
 
 
 def cut(text: str | None, ranges: list[tuple[int, int]]) -> tuple[str | None, bool]:
