@@ -9,5 +9,6 @@ from zoneflow.sources.tables import Tables
 
 
 def assign_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-derive track ids of the stored boxes by frame-to-frame overlap."""
-    return tracking.assign_tracks(Tables(spark, tables_dir).detections)
+    """Re-derive track ids of the stored boxes by where people are expected to be in the next frame."""
+    t = Tables(spark, tables_dir)
+    return tracking.assign_tracks(t.detections, t.frames)
