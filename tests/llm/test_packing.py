@@ -8,7 +8,7 @@ from zoneflow.llm.packing import pack_documents
 
 def test_every_token_lies_in_one_gapless_window(table, odd_documents, spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made = table([(1, None), (2, ""), (3, "a<|endoftext|>b  \n\n c"), (4, "word " * 5000), (5, "x" * 4000), (8, "x" * 4000), (6, "ß日本 don't 12")])
+    made = table([(1, None), (2, ""), (3, "a<|endoftext|>b  \n\n c"), (4, "word " * 5000), (5, "x" * 4000), (8, "x" * 4000), (6, "ß日本 don't 12"), (9, " " * 10**6), (10, "a" + "\n" * 10**6 + "b")])
     for documents in (made, odd_documents.select("doc_id", "text")):
         rows = pack_documents(documents).toPandas()
         texts = documents.select("doc_id", "text").toPandas()

@@ -11,6 +11,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 #: How the vocabulary's text is split before its merges apply.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +36,23 @@ def load_encoding(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+class Encoder:
+    """Token ids of texts.  Those with blanks too long for the fast library go to the slower one of the same vocabulary."""
+
+    def __init__(self, fast: tiktoken.Encoding, vocabulary: str):
+        self.fast, self.vocabulary = fast, vocabulary
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def thorough(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary)
+
+
 @dataclass
 class Piece:
     """Some consecutive tokens of a document, and where they were put."""
@@ -122,10 +141,12 @@ def pack_documents(documents: DataFrame, window_tokens: int = 1024, tokenizer_di
     on their own, so nothing is shuffled, and a repeated task gives the same result.  Repeated rows are packed
     like any other; columns besides doc_id and text are not read.
     """
-    encoding = documents.sparkSession.sparkContext.broadcast(load_encoding(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = Path(folder, "byte_bpe_50k.json").read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast((load_encoding(folder), vocabulary))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer, lengths, names = Packer(window_tokens), [], []
+        packer, encoder, lengths, names = Packer(window_tokens), Encoder(*shared.value), [], []
         first_window = TaskContext.get().partitionId() << 33
 
         def rows(pieces: Iterator[Piece]) -> pd.DataFrame:
@@ -139,7 +160,7 @@ def pack_documents(documents: DataFrame, window_tokens: int = 1024, tokenizer_di
 
         def added(batch: pd.DataFrame) -> Iterator[Piece]:
             for name, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoding.value.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END))
+                ids = np.append(encoder.encode(text or ""), np.uint32(END))
                 names.append(name)
                 lengths.append(len(ids))
                 yield from packer.add(len(names) - 1, ids)
