@@ -7,8 +7,11 @@ import string
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zoneflow.functions.timeutil import DEFAULT_TZ, local_wall_clock
+from zoneflow.operators import frames as frame_ops
 from zoneflow.operators import levels, rollups, traffic
 from zoneflow.operators.events import ENTER, EXIT
+from zoneflow.plans.frames import TRACKED_PEOPLE_SQL, ZONE_MEMBERSHIP_SQL
 from zoneflow.plans.hourly import HOURLY_METRICS_SQL, VISIT_DWELL_SQL
 from zoneflow.session import run_folder
 from zoneflow.sources.storage import hour_partition
@@ -52,6 +55,23 @@ def occupancy_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.occupancy_levels(t.zone_events, t.zones)
 
 
+def people_heatmap(spark: SparkSession, tables_dir: str, cell_pixels: int = 20, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Where people stand in each camera's picture, and how often outside all zones, by cells of `cell_pixels`.
+
+    A person counts once per frame in sightings, and once per local day in people, as track ids restart every night.
+    """
+    t = Tables(spark, tables_dir)
+    people = frame_ops.tracked_people(t.detections).where(F.abs("cx") < float("inf")).where(F.abs("cy") < float("inf"))
+    covered = frame_ops.zone_membership(people, t.zones).select("camera_id", "ts", "track_id", F.lit(True).alias("covered")).distinct()
+    cells = [F.floor(F.col(f"c{side}") / cell_pixels).alias(f"cell_{side}") for side in "xy"]
+    seen = people.join(covered, ["camera_id", "ts", "track_id"], "left")
+    return seen.groupBy("camera_id", *cells).agg(
+        F.count("*").alias("sightings"),
+        F.count_distinct("track_id", F.to_date(local_wall_clock(F.col("ts"), tz))).alias("people"),
+        F.count_if(F.col("covered").isNull()).alias("uncovered"),
+    )
+
+
 def snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a zone's part of the live dashboard, at the steps in which snapshots are sent."""
     t = Tables(spark, tables_dir)
@@ -199,3 +219,14 @@ SELECT id, tenant_id, camera_id, zone_id, track_id, event, ts AT TIME ZONE 'UTC'
             WHEN id > min(id) OVER (PARTITION BY zone_id, track_id, event, ts) THEN 'repeat' ELSE 'kept' END AS status
 FROM r
 """
+
+PEOPLE_HEATMAP_SQL = f"""
+WITH people AS (SELECT * FROM ({TRACKED_PEOPLE_SQL}) WHERE isfinite(cx) AND isfinite(cy)),
+covered AS (SELECT DISTINCT camera_id, ts, track_id FROM ({ZONE_MEMBERSHIP_SQL}))
+SELECT p.camera_id, CAST(floor(cx / 20) AS BIGINT) AS cell_x, CAST(floor(cy / 20) AS BIGINT) AS cell_y,
+       count(*) AS sightings,
+       count(DISTINCT (p.track_id, CAST(p.ts - INTERVAL 5 HOUR AS DATE))) AS people,
+       count(*) FILTER (WHERE c.track_id IS NULL) AS uncovered
+FROM people p LEFT JOIN covered c ON c.camera_id = p.camera_id AND c.ts = p.ts AND c.track_id = p.track_id
+GROUP BY ALL
+"""
