@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.timeutil import DEFAULT_TZ, local_wall_clock
 from zoneflow.operators import frames as frame_ops
-from zoneflow.operators import levels, rollups, traffic
+from zoneflow.operators import levels, rollups, traffic, visitors
 from zoneflow.operators.events import ENTER, EXIT
 from zoneflow.plans.frames import TRACKED_PEOPLE_SQL, ZONE_MEMBERSHIP_SQL
 from zoneflow.plans.hourly import HOURLY_METRICS_SQL, VISIT_DWELL_SQL
@@ -49,6 +49,16 @@ def tenant_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.tenant_hourly_metrics(t.zone_events, t.zones)
 
 
+def store_visitors(spark: SparkSession, tables_dir: str, folder: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Distinct visitors and median visit length per store and local week, from summaries of hours.
+
+    With a lasting `folder` the summaries stay, and a run replaces only those that new and late events touch.
+    """
+    t = Tables(spark, tables_dir)
+    summaries = visitors.update_summaries(spark, t.zone_events, t.zones, folder or run_folder(spark, "visitors"), tz)
+    return visitors.weekly_visitors(summaries, t.zones, tz)
+
+
 def occupancy_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each zone held each number of people, to choose capacity limits."""
     t = Tables(spark, tables_dir)
