@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 
+from zoneflow.llm import lines
 from zoneflow.llm.lines import remove_repeated_lines, repeated_lines
 
 
@@ -86,3 +87,10 @@ def test_removal_keeps_first_lines_and_short_ones(table):
     assert {key: r["text"] for key, r in rows.items()} == {key: text for key, text in texts if key != 2} | changed
     assert rows[7]["n_chars"] == 3 and rows[4]["n_chars"] is None
     assert remove_repeated_lines(table([])).count() == 0
+
+
+def test_filter_on_signatures_takes_no_more_room_for_more_lines(spark):
+    signatures = [0, 1, -1, 8, lines.FILTER, 5 * lines.FILTER + 32_768, -lines.FILTER + 40_000]
+    found = lines.signature_filter(spark.createDataFrame([(one,) for one in signatures], "signature long"))
+    assert np.flatnonzero(np.unpackbits(found, bitorder="little")).tolist() == sorted({one % lines.FILTER for one in signatures})
+    assert found.nbytes == lines.FILTER // 8

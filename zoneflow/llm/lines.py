@@ -157,6 +157,16 @@ def earliest_matches(starts: np.ndarray, ends: np.ndarray, sets: list[np.ndarray
     return both[:, 0], both[:, 1]
 
 
+def signature_filter(rows: DataFrame) -> np.ndarray:
+    """A bit for each remainder of signatures modulo FILTER, set if a row has it; the executors put the bits together."""
+    place = F.pmod("signature", F.lit(FILTER)) + 1  # Spark numbers the bits of bitmaps from 1
+    parts = rows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(FILTER // 8, np.uint8)
+    for part, some in parts.collect():
+        bits[(part - 1) * len(some) : part * len(some)] = np.frombuffer(some, np.uint8)
+    return bits
+
+
 def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id and lines: the numbers (from 0) of a document's lines that repeat an earlier line.
 
@@ -209,13 +219,10 @@ def repeated_lines(documents: DataFrame, shingle_words: int = 5, similarity: flo
     prefixes = texts.mapInPandas(prefixed, "shingle long, signature long")
     suspects = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(suspected, "lines long, signature long")
     suspects = suspects.distinct().checkpoint()  # lines that share several shingles are compared once
-    slots = suspects.select(F.pmod("signature", F.lit(FILTER)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    bits = np.zeros(FILTER, bool)
-    bits[slots] = True
-    wanted = context.broadcast(np.packbits(bits))
+    wanted = context.broadcast(signature_filter(suspects))
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = np.unpackbits(wanted.value).astype(bool)
+        known = np.unpackbits(wanted.value, bitorder="little").view(bool)
         for _, sets in chunks(batches, wanted=known):
             signatures = sets.signatures
             asked = np.unique(signatures, return_index=True)[1]
