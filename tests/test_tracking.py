@@ -89,6 +89,13 @@ def test_tracks_age_over_frames_without_boxes(spark):
     assert assign_tracks(boxes, frames, lost_frames=60).select("track_id").distinct().count() == 1
 
 
+def test_hours_in_which_nobody_was_seen(spark):
+    times = [START + dt.timedelta(hours=k) for k in range(3)]
+    boxes = spark.createDataFrame([(1, times[0], 0, 0, 0.9, 10.0, 10.0, 50.0, 90.0)], BOXES)
+    frames = spark.createDataFrame([(camera, ts) for camera in (1, 2) for ts in times], "camera_id long, ts timestamp")
+    assert [r["track_id"] is not None for r in assign_tracks(boxes, frames).collect()] == [True]
+
+
 def test_detector_gets_batches_and_empty_frames_stay(spark):
     def make_detector():
         return lambda images: [[(0, len(images), 0, 0, 1, 1)] * len(image) for image in images]  # the score tells the batch's size

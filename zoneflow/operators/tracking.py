@@ -184,7 +184,9 @@ def follow(
     more than `lost_after` since its person was seen.
     """
     found, tracks = np.zeros(len(boxes), np.int64), Tracks()
-    starts = np.flatnonzero(np.append(True, np.diff(clock[:, 0]) != 0)) if len(clock) else []
+    if not len(clock):
+        return found
+    starts = np.flatnonzero(np.append(True, np.diff(clock[:, 0]) != 0))
     frame = 0
     for first, last in zip(starts, [*starts[1:], len(clock)], strict=True):
         now = clock[first]
