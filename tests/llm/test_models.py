@@ -1,5 +1,8 @@
+import tracemalloc
+
 import numpy as np
 
+from zoneflow.llm import toxicity
 from zoneflow.llm.grams import CharGrams
 from zoneflow.llm.language import fit_languages, identify_languages
 from zoneflow.llm.toxicity import GRAMS, fit_toxicity, score_toxicity, train
@@ -48,3 +51,16 @@ def test_toxicity_knows_words_that_few_texts_hold():
     grams = CharGrams(**GRAMS)
     assert min(model.score(grams.of(text([insult]))) for insult in insults) > 0.3
     assert np.mean([model.score(grams.of(text([]))) < 0.3 for _ in range(200)]) > 0.95
+
+
+def test_toxicity_training_keeps_little_memory(monkeypatch):
+    monkeypatch.setattr(toxicity, "PASSES", (0, 0))
+    chance = np.random.default_rng(8)
+    texts = ["".join(letters) for letters in chance.choice(list("abcdefghijklmnopqrstuvwxyz"), (1500, 3000))]
+    grams = CharGrams(**GRAMS)
+    number = sum(len(np.unique(grams.of(text))) for text in texts)
+    tracemalloc.start()
+    train(texts, [0, 1] * 750)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * number  # a few bytes for each n-gram of a text, besides the model

@@ -8,6 +8,7 @@ n-grams it shares with known words.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -55,17 +56,26 @@ def softmax(values: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
-    """Learn embeddings and softmax jointly by gradient steps of one text each."""
+    """Learn embeddings and softmax jointly by gradient steps of one text each.
+
+    The n-grams of all texts lie in two long arrays, as thousands of small ones would take several times the memory and
+    not give it back.
+    """
     grams = CharGrams(**GRAMS)
-    bags = [np.unique(grams.of(text), return_counts=True) for text in texts]
-    holders = np.bincount(np.concatenate([np.zeros(0, np.int64), *(bag[0] for bag in bags)]), minlength=grams.buckets)
+    holders = np.zeros(grams.buckets, np.int64)
+    for text in texts:
+        holders[np.unique(grams.of(text))] += 1
     known = holders >= LEAST_TEXTS
     weight = np.where(known, np.log((1 + len(texts)) / np.maximum(holders, 1)), 0).astype(np.float32)
-    shares = []
-    for found, counts in bags:
+    places, parts, ends = array("i"), array("f"), [0]
+    for text in texts:
+        found, counts = np.unique(grams.of(text), return_counts=True)
         weights = counts * weight[found]
         used = weights > 0
-        shares.append((found[used], (weights[used] / max(weights.sum(), 1e-9)).astype(np.float32)[:, None]))
+        places.frombytes(found[used].astype(np.int32).tobytes())
+        parts.frombytes((weights[used] / max(weights.sum(), 1e-9)).astype(np.float32).tobytes())
+        ends.append(len(places))
+    found_in_all, shares = np.frombuffer(places, np.int32), np.frombuffer(parts, np.float32)[:, None]
 
     chance = np.random.default_rng(seed)
     embeddings = (chance.uniform(-1, 1, (grams.buckets, DIMENSIONS)) / DIMENSIONS).astype(np.float32)
@@ -75,7 +85,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
     truth = np.eye(2, dtype=np.float32)
     for _ in range(int(np.clip(STEPS // max(len(texts), 1), *PASSES))):
         for k in chance.permutation(len(texts)):
-            found, share = shares[k]
+            found, share = found_in_all[ends[k] : ends[k + 1]], shares[ends[k] : ends[k + 1]]
             vector = (share * embeddings[found]).sum(0)
             error = softmax(vector @ output + bias) - truth[toxic[k]]
             back = output @ error
