@@ -74,3 +74,12 @@ def test_templates_go_whatever_the_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_pages_with_articles_are_compared_too(spark):
+    def page(number):
+        return f"<div>Shop of the year</div><h1>Title {number}</h1><article><p>Shared opening</p><p>Story {number}</p></article><div>Call us today</div>"
+
+    pages = [(k, f"http://a.example/{k}", page(k)) for k in range(5)] + [(5, "http://b.example/", page(5)), (6, None, page(6))]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: (f"Title {k}\n\n" if k < 5 else "") + f"Shared opening\n\nStory {k}" for k in range(7)}

@@ -1,8 +1,8 @@
 """Main text of web pages: their markup is read into lines, and lines that belong to the site are removed.
 
-What elements and class names mark as menu, advert, footer and the like goes first, unless it holds the article.  An
-article element then settles what the main text is.  Pages without one are compared with the pages next to them by URL
-on the same host: lines that these have in the same order are the site's template and go too.
+What elements and class names mark as menu, advert, footer and the like goes first, unless it holds the article.  All
+pages are then compared with those next to them by URL on the same host: lines that these have in the same order are the
+site's template and go too, except for those of an article, which articles on one subject may well share.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -152,16 +152,15 @@ class LineReader(HTMLParser):
         return [(line, article) for line, article, part in self.lines if not gone[part]]
 
 
-def read_page(html: str | None) -> tuple[str, bool]:
-    """The page's unmarked text, and whether articles settle that it is the main text."""
+def read_page(html: str | None) -> tuple[str, list[int]]:
+    """The page's unmarked text, and the positions of its lines that no article settles to be main text."""
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
     lines = reader.unmarked_lines()
-    article = [line for line, inside in lines if inside]
-    settled = sum(map(len, article)) > TEASER_SHARE * sum(len(line) for line, _ in lines)
-    return BETWEEN.join(article if settled else [line for line, _ in lines]), settled
+    settled = sum(len(line) for line, inside in lines if inside) > TEASER_SHARE * sum(len(line) for line, _ in lines)
+    return BETWEEN.join(line for line, _ in lines), [at for at, (_, inside) in enumerate(lines) if not (settled and inside)]
 
 
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
@@ -195,38 +194,36 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def without_template(text: str, others: list[str]) -> str:
-    """The text without the lines that it shares with each of the `others`, if there are any."""
-    lines = text.split(BETWEEN)
-    shared = [shared_lines(lines, other.split(BETWEEN)) for other in others]
-    template = set.intersection(*shared) if shared else set()
-    return BETWEEN.join(line for at, line in enumerate(lines) if at not in template)
+def template_lines(lines: list[int], others: list[list[int]]) -> set[int]:
+    """Positions of the lines that are shared with each of the `others`."""
+    return set.intersection(*(shared_lines(lines, other) for other in others))
 
 
-def with_neighbours(texts: DataFrame) -> DataFrame:
-    """Add before and after: the texts next to each by path on its host; null at the host's ends.
+def with_neighbours(pages: DataFrame) -> DataFrame:
+    """Add before and after: the lines of the pages next to each by path on its host; null at the host's ends.
 
-    Texts are ordered in pieces, as a busy host may hold most of them; the ends of the pieces are then matched up.
+    Pages are ordered in pieces, as a busy host may hold most of them; the ends of the pieces are then matched up.
     """
     order = ["path", "digest"]
-    pieces = texts.repartitionByRange("host", *order).withColumn("piece", F.spark_partition_id()).checkpoint()
+    pieces = pages.repartitionByRange("host", *order).withColumn("piece", F.spark_partition_id()).checkpoint()
     piece = Window.partitionBy("host", "piece").orderBy(*order)
     place = F.struct(*order)
-    ends = pieces.groupBy("host", "piece").agg(F.min_by("text", place).alias("first"), F.max_by("text", place).alias("last"))
+    ends = pieces.groupBy("host", "piece").agg(F.min_by("lines", place).alias("first"), F.max_by("lines", place).alias("last"))
     host = Window.partitionBy("host").orderBy("piece")
     ends = ends.select("host", "piece", F.lag("last").over(host).alias("piece_before"), F.lead("first").over(host).alias("piece_after"))
-    placed = pieces.withColumns({"before": F.lag("text").over(piece), "after": F.lead("text").over(piece)}).join(ends, ["host", "piece"])
-    return placed.select(*texts.columns, F.coalesce("before", "piece_before").alias("before"), F.coalesce("after", "piece_after").alias("after"))
+    placed = pieces.withColumns({"before": F.lag("lines").over(piece), "after": F.lead("lines").over(piece)}).join(ends, ["host", "piece"])
+    return placed.select(*pages.columns, F.coalesce("before", "piece_before").alias("before"), F.coalesce("after", "piece_after").alias("after"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page.
 
     Character references are decoded, white space within a line becomes one space, and lines are joined by two
-    line ends.  A page without main text, or without html, has an empty text.  A page that no article settles loses
-    the lines that both pages next to it by URL share with it, or the only one at the ends of a host; pages of equal
-    text count as one there.  Pages without a host, and those alone on theirs, keep all lines that the markup doesn't
-    rule out.  One row per input row, repeated ids included; other columns are not read.
+    line ends.  A page without main text, or without html, has an empty text.  Outside of articles, a page loses the lines
+    that both pages next to it by URL share with it, or the only one at the ends of a host; equal pages count as one
+    there.  Pages without a host, and those alone on theirs, have nothing to be compared with: they keep their article, or
+    without one all lines that the markup doesn't rule out.  One row per input row, repeated ids included; other columns
+    are not read.
     """
     address = F.regexp_replace("url", r"[?#].*$", "")
     host = F.lower(F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]*)", 1))
@@ -235,19 +232,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [read_page(html) for html in batch.pop("html")]
-            yield batch.assign(text=[text for text, _ in found], settled=[settled for _, settled in found])
+            yield batch.assign(text=[text for text, _ in found], unsettled=[places for _, places in found])
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sides = zip(batch["text"], batch.pop("before"), batch.pop("after"), strict=True)
-            yield batch.assign(text=[without_template(text, [one for one in others if one is not None]) for text, *others in sides])
+            sides = [[list(one) for one in both if one is not None] for both in zip(batch["before"], batch["after"], strict=True)]
+            batch = batch[[len(others) > 0 for others in sides]]
+            found = [template_lines(list(lines), others) for lines, others in zip(batch["lines"], filter(None, sides), strict=True)]
+            yield batch[["host", "digest"]].assign(template=[sorted(template.intersection(places)) for template, places in zip(found, batch["unsettled"], strict=True)])
 
     own = [pages.schema["page_id"], pages.schema["url"]]
-    schema = StructType(own).add("host", "string").add("path", "string").add("text", "string").add("settled", "boolean")
-    texts = placed.mapInPandas(read, schema).checkpoint()
-    settled = texts.where("settled or host is null").select("page_id", "url", "text")
-    others = texts.where("not settled and host is not null").withColumn("digest", F.sha2("text", 256))
-    distinct = others.where("text <> ''").groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("text").alias("text"))
-    main = with_neighbours(distinct).select("host", "digest", "text", "before", "after").mapInPandas(compared, "host string, digest string, text string")
-    found = others.drop("text").join(main, ["host", "digest"], "left").select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
-    return settled.unionByName(found)
+    schema = StructType(own).add("host", "string").add("path", "string").add("text", "string").add("unsettled", ArrayType(IntegerType()))
+    digest = F.sha2(F.concat_ws(BETWEEN, "text", F.col("unsettled").cast("array<string>")), 256)
+    texts = placed.mapInPandas(read, schema).withColumn("digest", digest)
+    lines = F.split("text", BETWEEN)
+    # only hashes of lines are ordered and compared, as texts are long
+    hashed = texts.where("host is not null and text <> ''").select("host", "digest", "path", "unsettled", F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"))
+    distinct = hashed.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("unsettled").alias("unsettled"), F.first("lines").alias("lines"))
+    templates = with_neighbours(distinct).mapInPandas(compared, "host string, digest string, template array<int>")
+    beside_article = F.when(F.size("unsettled") < F.size(lines), F.col("unsettled"))
+    dropped = F.coalesce("template", beside_article, F.array().cast("array<int>"))
+    kept = F.filter(lines, lambda line, at: ~F.array_contains(dropped, at))
+    return texts.join(templates, ["host", "digest"], "left").select("page_id", "url", F.array_join(kept, BETWEEN).alias("text"))
