@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.levels import snapshot_changes
 from zoneflow.session import run_folder
-from zoneflow.streaming.feed import read_feed, start_feed
+from zoneflow.streaming.feed import piece_rows, read_feed, start_feed
 
 START = dt.datetime(2026, 3, 2, 4, 59, 30)
 EVENTS = "id long, zone_id long, track_id long, event string, ts timestamp, dwell_seconds double"
@@ -45,3 +45,9 @@ def test_feed_equals_the_replay_after_every_stop(spark):
     sent = spark.read.parquet(f"{folder}/feed")
     assert sent.where("withdrawn").count() > 0
     assert sent.where("not withdrawn").count() < 2 * len(published), "only changes should be sent again"
+
+
+def test_events_of_a_few_days_share_few_pieces(spark):
+    zones = spark.createDataFrame([(1, 60)], "zone_id long, ghost_timeout_minutes int")
+    rows = [(k, 1, k, "enter", START + dt.timedelta(hours=k), None) for k in range(96)]
+    assert piece_rows(spark.createDataFrame(rows, EVENTS), zones).select("piece").distinct().count() <= 4

@@ -1,6 +1,6 @@
 """The live dashboard as a stream of changes: a row for every step at which a zone's snapshot changed.
 
-Each zone's time is cut into pieces of a few hours.  A piece gets the events that fall into it and those from so
+Each zone's time is cut into pieces of two days.  A piece gets the events that fall into it and those from so
 shortly before that they may still count in it, so it can work out its own steps alone.  Spark's state store holds its
 events and the rows it has published.  A timer wakes it when event time reaches its next step, so people expire and
 exits leave the trailing minutes without an event of their zone.  A late event changes the steps of its pieces, and
@@ -24,7 +24,8 @@ from zoneflow.operators.levels import MICROS_PER_MINUTE, SNAPSHOT_SECONDS
 from zoneflow.operators.live import DWELL_WINDOW_MINUTES
 from zoneflow.shipping import ship_by_value
 
-PIECE_HOURS = 6
+#: Every piece costs a call and a look into the state store in each micro-batch, so short ones take longer than their events do.
+PIECE_HOURS = 48
 STEP = SNAPSHOT_SECONDS * MICROS_PER_SECOND
 DWELL_MICROS = DWELL_WINDOW_MINUTES * MICROS_PER_MINUTE
 #: Dwell is added up in whole units of this many a second, so that taking it away again leaves nothing behind.
