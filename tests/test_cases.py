@@ -375,3 +375,23 @@ def test_weekly_report_rerun_overwrites(spark, tmp_path):
     assert rows[dt.date(2026, 3, 9)].generated_at == later.replace(tzinfo=None)
     assert rows[dt.date(2026, 3, 2)].generated_at == first.replace(tzinfo=None)
     assert all(r.status == "completed" for r in rows.values())
+
+
+def test_each_weekly_report_has_its_own_file(spark, tmp_path):
+    from zoneflow.plans.reports import write_weekly_reports
+
+    weeks = [dt.date(2025, 12, 22), dt.date(2026, 3, 2), dt.date(2026, 3, 9), dt.date(2026, 3, 16)]
+    digests = spark.createDataFrame([(week, f"text of {week}") for week in weeks], "week_start date, markdown string").coalesce(1)
+    stored = write_weekly_reports(spark, str(tmp_path / "reports"), digests)
+    assert {r.start_date: r.summary_markdown for r in stored.collect()} == {week: f"text of {week}" for week in weeks}
+    assert len(stored.inputFiles()) >= len(weeks)
+    assert stored.groupBy(F.input_file_name()).count().where("count > 1").count() == 0
+
+
+def test_digest_is_the_same_in_pieces_of_any_length(spark, small, monkeypatch):
+    from zoneflow.operators import reports
+    from zoneflow.plans.reports import weekly_digest
+
+    whole = {r.week_start: r.markdown for r in weekly_digest(spark, small).collect()}
+    monkeypatch.setattr(reports, "PIECE_ROWS", 7)
+    assert {r.week_start: r.markdown for r in weekly_digest(spark, small).collect()} == whole
