@@ -94,3 +94,13 @@ def test_filter_on_signatures_takes_no_more_room_for_more_lines(spark):
     found = lines.signature_filter(spark.createDataFrame([(one,) for one in signatures], "signature long"))
     assert np.flatnonzero(np.unpackbits(found, bitorder="little")).tolist() == sorted({one % lines.FILTER for one in signatures})
     assert found.nbytes == lines.FILTER // 8
+
+
+def test_only_texts_with_repeated_lines_are_joined_with_them(table):
+    line = "one long line that both of these texts hold"
+    texts = [(1, line), (2, f"{line}\nsomething else that only this text says"), (3, "a text of its own without any repeated line"), (4, None)]
+    result = remove_repeated_lines(table(texts))
+    assert {r["doc_id"]: r["text"] for r in result.collect()} == dict(texts) | {2: "something else that only this text says"}
+    assert all(r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in result.collect())
+    join = result._jdf.queryExecution().optimizedPlan().toString().split("Join")[1]
+    assert "may_change" in join

@@ -27,7 +27,7 @@ from zoneflow.llm.words import ALPHANUMERIC, LOWER, WordHasher, split_unspaced,
 HASH_BITS = 44
 #: Characters of text that are hashed together.
 CHUNK = 1 << 20
-#: Counters of the table that tells common shingles from rare ones, and bits of the filter on suspect lines.
+#: Counters of the table that tells common shingles from rare ones, and bits of the filters on suspect lines and on texts.
 COUNTERS, FILTER = 1 << 16, 1 << 24
 #: Characters from which on a line of few words counts; shorter ones, such as headings, may repeat.
 LONG_LINE = 20
@@ -255,7 +255,13 @@ def remove_repeated_lines(documents: DataFrame, shingle_words: int = 5, similari
     the new text.
     """
     drop = "lines to drop"
-    found = repeated_lines(documents, shingle_words, similarity).select("doc_id", F.col("lines").alias(drop))
+    found = repeated_lines(documents, shingle_words, similarity).select("doc_id", F.col("lines").alias(drop)).checkpoint()
+    ids = documents.sparkSession.sparkContext.broadcast(signature_filter(found.select(F.xxhash64("doc_id").alias("signature"))))
+
+    @F.pandas_udf("boolean")
+    def may_change(hashes: pd.Series) -> pd.Series:
+        places = hashes.to_numpy() % FILTER
+        return pd.Series(ids.value[places >> 3] >> (places & 7) & 1 == 1)
 
     def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,5 +275,10 @@ def remove_repeated_lines(documents: DataFrame, shingle_words: int = 5, similari
                 keep.append(not lines or any(map(str.isalnum, text or "")))
             yield with_texts(batch.remove_column(at), texts).filter(pa.array(keep, pa.bool_()))
 
-    joined = documents.join(found.hint("shuffle_hash"), "doc_id", "left").select(*(documents[name] for name in documents.columns), drop)
-    return joined.mapInArrow(edited, StructType(documents.schema.fields))
+    # only texts that may change are shuffled to their lines
+    changing = may_change(F.xxhash64("doc_id"))
+    joined = documents.where(changing).join(found.hint("shuffle_hash"), "doc_id", "left").select(*(documents[name] for name in documents.columns), drop)
+    others = documents.where(~changing)
+    if "n_chars" in documents.columns:
+        others = others.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return joined.mapInArrow(edited, StructType(documents.schema.fields)).union(others)
